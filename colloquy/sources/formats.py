@@ -18,7 +18,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 # Avro ships with Spark as an external module; its provider class name works
 # where the short name "avro" is not registered.
@@ -26,10 +25,12 @@ AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 FORMATS = ("json", "csv", "avro", "parquet")
 MODES = ("append", "replace", "empty")
 
-# CSV options that keep free text intact: quoted multi-line fields, doubled
-# quotes, blanks kept, and NULL distinct from the empty string.
+# CSV options that keep free text intact: every value quoted (so '' stays an
+# empty string), multi-line fields, doubled quotes, blanks kept, and NULL
+# written as a NUL-delimited marker no text holds.
 CSV_OPTIONS = {
     "header": "true",
+    "quoteAll": "true",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
@@ -41,6 +42,11 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# JSON options: every field written (nulls as null) and timestamps as ISO-8601
+# instants to the microsecond.
+JSON_WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+JSON_READ_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
+
 
 class TableNotEmpty(RuntimeError):
     """Raised by an ``empty``-mode load into a table that holds rows."""
@@ -55,6 +61,8 @@ def _format_name(fmt: str) -> str:
 def read_files(spark: SparkSession, path: str, fmt: str = "json", schema: StructType | None = None) -> DataFrame:
     """Read files of one format; without a schema it is inferred from the data."""
     reader = spark.read.format(_format_name(fmt))
+    if fmt == "json":
+        reader = reader.options(**JSON_READ_OPTIONS)
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
         if schema is None:
@@ -68,7 +76,7 @@ def write_files(df: DataFrame, path: str, fmt: str = "json", mode: str = "overwr
     """Write files of one format. JSON keeps null fields; CSV keeps free text intact."""
     w = df.write.format(_format_name(fmt)).mode(mode)
     if fmt == "json":
-        w = w.option("ignoreNullFields", "false")
+        w = w.options(**JSON_WRITE_OPTIONS)
     if fmt == "csv":
         w = w.options(**CSV_OPTIONS)
     if fmt == "parquet":
