@@ -144,3 +144,19 @@ def catch_up_posts(target: DataFrame, landed: DataFrame) -> DataFrame:
 
 def catch_up_comments(target: DataFrame, landed: DataFrame) -> DataFrame:
     return catch_up(target, landed, schemas.COMMENT_KEY, convert_comments)
+
+
+def fold_newer(current: DataFrame, batch: DataFrame, keys: Sequence[str], convert=None, run_col: str = "run_id") -> DataFrame:
+    """Merge a batch of landed runs into a table that remembers each row's run.
+
+    ``current`` holds final rows plus ``run_col`` (NULL for rows that predate
+    every landed run). Per key the row of the greatest run wins, so a late
+    batch holding an older run never overwrites a newer row, whatever order
+    the batches arrive in.
+    """
+    newest = latest_by_run(batch.drop("landed_at"), keys, run_col)
+    if convert is not None:
+        run = newest.select(*keys, run_col)
+        newest = convert(newest.drop(run_col)).join(run, list(keys))
+    both = current.unionByName(newest.select(*current.columns))
+    return latest_by_run(both, keys, run_col)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from colloquy.operators import activity as a
 from colloquy.operators import graph as g
+from colloquy.operators import sketches as sk
 from colloquy.operators import threads as th
 from colloquy.session import prepare
 from colloquy.sources import tables
@@ -118,6 +119,24 @@ def response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return th.response_time(*_pc(spark, tables_dir))
 
 
+def approx_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct commenting authors per community and day."""
+    prepare(spark)
+    return sk.approx_distinct_authors(tables.comment_pulls(spark, tables_dir))
+
+
+def approx_karma_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of comment karma per community."""
+    prepare(spark)
+    return sk.approx_karma_quantiles(tables.comments(spark, tables_dir))
+
+
+def heavy_hitter_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors writing a large share of each community's comments."""
+    prepare(spark)
+    return sk.heavy_hitter_authors(tables.comments(spark, tables_dir))
+
+
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.interaction_edges(*_pc(spark, tables_dir))
 
