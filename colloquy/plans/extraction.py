@@ -184,8 +184,8 @@ def extract_snapshot(
     aborted = audit.where(F.col("aborted")).select("run_id", F.col("subreddit_id").alias("_sid"))
     posts = x.accepted_posts(lines)
     posts = posts.join(aborted, (posts["run_id"] == aborted["run_id"]) & (posts["subreddit_id"] == aborted["_sid"]), "left_anti")
+    # Comments are dropped by the community of their post line when it aborts.
     comments = x.project_comments(flat)
-    comments = comments.join(aborted, (comments["run_id"] == aborted["run_id"]) & (comments["subreddit_id"] == aborted["_sid"]), "left_anti")
     communities = communities.where(F.col("run_id") == F.lit(run_id))
     communities = communities.join(
         aborted, (communities["run_id"] == aborted["run_id"]) & (F.concat(F.lit("t5_"), communities["subreddit_id"]) == aborted["_sid"]), "left_anti"
