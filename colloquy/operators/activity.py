@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colloquy.functions.time import run_time
+from colloquy.operators.sizing import bounded
 
 GONE = ""  # author id of removed or unknown accounts
 
@@ -145,7 +146,9 @@ def posts_with_community_names(posts: DataFrame, communities: DataFrame) -> Data
     """Posts with their community's name and subscribers; prefixed and raw community ids reconciled."""
     bare = F.regexp_replace(F.col("subreddit_id"), "^t5_", "")
     p = posts.select("id", "subreddit_id", bare.alias("_bare"))
-    c = communities.select(F.col("subreddit_id").alias("_cid"), "subreddit_name", "subreddit_subscribers")
+    # One row per community: broadcast when its count is small, so the posts of
+    # a hot community are not shuffled into one task.
+    c, _ = bounded(communities.select(F.col("subreddit_id").alias("_cid"), "subreddit_name", "subreddit_subscribers"))
     j = p.join(c, p["_bare"] == c["_cid"], "left")
     return j.select("id", "subreddit_id", "subreddit_name", "subreddit_subscribers")
 
