@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from colloquy.operators import activity as a
 from colloquy.operators import graph as g
+from colloquy.operators import metrics as m
+from colloquy.operators import segments as seg
+from colloquy.operators import sentiment as sent
 from colloquy.operators import sketches as sk
 from colloquy.operators import threads as th
 from colloquy.session import prepare
@@ -137,6 +140,18 @@ def heavy_hitter_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sk.heavy_hitter_authors(tables.comments(spark, tables_dir))
 
 
+def author_segments(spark: SparkSession, tables_dir: str, k: int = 4, as_of=m.DEFAULT_AS_OF) -> DataFrame:
+    """Behavioural segments of authors from their trailing-month influence measures."""
+    posts, comments = _pc(spark, tables_dir)
+    return seg.author_segments(m.author_influence(posts, comments, as_of), k)
+
+
+def comment_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly lexicon sentiment of comments per community."""
+    prepare(spark)
+    return sent.sentiment_trend(tables.comments(spark, tables_dir))
+
+
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.interaction_edges(*_pc(spark, tables_dir))
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from colloquy.operators import graph as g
+from colloquy.operators import sentiment
 from colloquy.operators import sketches as sk
 from colloquy.operators import threads as th
 from colloquy.plans import reports
@@ -230,3 +231,32 @@ def test_heavy_hitters_bounds(spark, medium):
                 assert (sid, author) not in got
             if (sid, author) in got:
                 assert abs(got[(sid, author)] - c) <= 0.005 * total
+
+
+def test_segments_cover_identified_authors_in_influence_order(spark, medium):
+    out = reports.author_segments(spark, medium).collect()
+    assert out and all(r["author_id"] not in (None, "") for r in out)
+    assert {r["segment"] for r in out} == {0, 1, 2, 3}
+    means = defaultdict(list)
+    for r in out:
+        means[r["segment"]].append(r["influence"])
+    avg = [sum(means[k]) / len(means[k]) for k in range(4)]
+    assert avg == sorted(avg)
+    again = {(r["subreddit_id"], r["author_id"]): r["segment"] for r in reports.author_segments(spark, medium).collect()}
+    assert again == {(r["subreddit_id"], r["author_id"]): r["segment"] for r in out}
+
+
+def test_sentiment_scores_made_up_comments(spark):
+    # Made-up comments for the test.
+    rows = [
+        ("a", "t5_x", "Great answer, thanks! Really helpful.", "2024-01-01 10:00:00"),
+        ("b", "t5_x", "This is wrong and the tool is broken", "2024-01-02 10:00:00"),
+        ("c", "t5_x", "good but slow", "2024-01-03 10:00:00"),
+        ("d", "t5_x", "[deleted]", "2024-01-03 11:00:00"),
+        ("e", "t5_x", None, "2024-01-03 12:00:00"),
+    ]
+    df = spark.createDataFrame(rows, "id string, subreddit_id string, body string, created string").withColumn("created", F.to_timestamp("created"))
+    per = {r["id"]: (r["pos"], r["neg"], r["score"]) for r in sentiment.comment_sentiment(df).collect()}
+    assert per == {"a": (3, 0, 1.0), "b": (0, 2, -1.0), "c": (1, 1, 0.0)}
+    trend = sentiment.sentiment_trend(df).collect()
+    assert [(r["comments"], r["positive"], r["negative"]) for r in trend] == [(3, 1, 1)]
