@@ -12,10 +12,11 @@ Plan shape, per table:
    detects conflicts: the two differ only when the key holds different rows;
 2. a conflict raises inside the same job (``raise_error``), so nothing is
    published and the target, which is never written in place, stays unchanged;
-3. the merge is ``target LEFT ANTI source-keys UNION source``: the target is
-   shuffled once on its key and the deduplicated source, already partitioned
-   on the same key, is not shuffled again. Adaptive execution broadcasts the
-   source keys at run time when the measured batch is small.
+3. the checked source is materialised once (checkpoint), then the merge is
+   ``target LEFT ANTI source-keys UNION source``. Adaptive execution broadcasts
+   the source keys when the measured batch is small, so a daily batch does not
+   shuffle the cumulative target; otherwise the target is shuffled once on its
+   key against the source, which is already partitioned on the same key.
 
 Folding many runs at once keeps, per key, the rows of its greatest ``run_id``
 (run ids sort in time order; ``landed_at`` is ignored), which equals applying
@@ -85,7 +86,11 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     ``source`` must already hold one row per key (see :func:`unique_by_key`).
     """
     keys = list(keys)
-    source = source.select(*target.columns)
+    # The source is read twice (its keys, its rows): materialise it once. This
+    # also runs the key checks before anything is published, and gives adaptive
+    # execution the batch's real size, so small batches broadcast their keys
+    # and the (much larger) target is not shuffled.
+    source = source.select(*target.columns).checkpoint(eager=True)
     # Plain equality on the key names: a NULL target key never matches and stays.
     kept = target.join(source.select(*keys), keys, "left_anti")
     return kept.unionByName(source)
