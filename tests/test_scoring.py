@@ -194,3 +194,21 @@ def test_score_plan_has_no_python_or_cartesian_steps(spark, medium):
     assert df.count() > 0
     for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
         assert bad not in plan
+
+
+def test_distributed_rank_matches_brute_force_on_a_hot_group(spark):
+    from colloquy.operators.ranking import rank_within
+
+    # One hot group holding most rows, many ties, and NULL values.
+    rows = [("hot", f"a{i}", float(i % 37)) for i in range(3000)] + [("cold", f"b{i}", float(i % 3)) for i in range(20)]
+    rows += [("hot", None, 5.0), ("hot", None, 5.0), (None, "z", 1.0)]
+    df = spark.createDataFrame(rows, "g string, k string, v double")
+    got = rank_within(df, [F.col("v").desc()], group=["g"], rank_col="r", size_col="n", partitions=13).collect()
+    by_group = {}
+    for g_, k, v in rows:
+        by_group.setdefault(g_, []).append(v)
+    for r in got:
+        values = by_group[r["g"]]
+        assert r["r"] == 1 + sum(1 for x in values if x > r["v"])
+        assert r["n"] == len(values)
+    assert len(got) == len(rows)
