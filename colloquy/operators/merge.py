@@ -157,11 +157,17 @@ def fold_newer(current: DataFrame, batch: DataFrame, keys: Sequence[str], conver
     ``current`` holds final rows plus ``run_col`` (NULL for rows that predate
     every landed run). Per key the row of the greatest run wins, so a late
     batch holding an older run never overwrites a newer row, whatever order
-    the batches arrive in.
+    the batches arrive in. Only the batch is de-duplicated and checked; the
+    table is read for its keys and runs, and then once more to keep the rows
+    the batch does not replace.
     """
+    keys = list(keys)
     newest = latest_by_run(batch.drop("landed_at"), keys, run_col)
     if convert is not None:
         run = newest.select(*keys, run_col)
-        newest = convert(newest.drop(run_col)).join(run, list(keys))
-    both = current.unionByName(newest.select(*current.columns))
-    return latest_by_run(both, keys, run_col)
+        newest = convert(newest.drop(run_col)).join(run, keys)
+    held = current.select(*keys, F.col(run_col).alias("_held_run"))
+    wins = newest.join(held, keys, "left").where(F.col("_held_run").isNull() | (F.col("_held_run") <= F.col(run_col)))
+    wins = wins.select(*current.columns).checkpoint(eager=True)
+    kept = current.join(wins.select(*keys), keys, "left_anti")
+    return kept.unionByName(wins)
