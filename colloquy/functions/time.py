@@ -21,7 +21,10 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def to_date(value: dt.date | str) -> dt.date:
+def to_date(value: dt.date | str | None) -> dt.date:
+    """A date from a date, datetime or ISO text; ``None`` means today in UTC, read once."""
+    if value is None:
+        return dt.datetime.now(dt.timezone.utc).date()
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):

@@ -116,8 +116,18 @@ def author_influence(
     days: int = DEFAULT_DAYS,
     weeks: int = DEFAULT_WEEKS,
     distinct_ids: bool = False,
+    keep_removed_author: bool = True,
 ) -> DataFrame:
-    """The score table: six measures, two scores and the load date per community and author."""
+    """The score table: six measures, two scores and the load date per community and author.
+
+    ``as_of=None`` scores up to today's UTC date. Comments of removed accounts
+    pool into the author ``''``, which is scored like any other author unless
+    ``keep_removed_author`` is false.
+    """
+    as_of = to_date(as_of)
+    if not keep_removed_author:
+        comments = comments.where(F.col("author_id").isNull() | (F.col("author_id") != F.lit("")))
+        posts = posts.where(F.col("author_id").isNull() | (F.col("author_id") != F.lit("")))
     pm = post_metrics(posts, as_of, days, weeks, distinct_ids)
     cm = comment_metrics(comments, as_of, days, weeks, distinct_ids)
     out = combine_measures(pm, cm).withColumn("load_date", date_literal(as_of))

@@ -212,3 +212,23 @@ def test_distributed_rank_matches_brute_force_on_a_hot_group(spark):
         assert r["r"] == 1 + sum(1 for x in values if x > r["v"])
         assert r["n"] == len(values)
     assert len(got) == len(rows)
+
+
+def test_removed_author_can_be_left_out(posts, comments):
+    out = m.author_influence(posts, comments, AS_OF, keep_removed_author=False).collect()
+    assert "" not in {r["author_id"] for r in out}
+    assert len(out) == len(EXPECTED) - 1
+
+
+def test_omitted_as_of_means_today(posts, comments):
+    out = m.author_influence(posts, comments, None)
+    assert {r["load_date"] for r in out.collect()} <= {dt.datetime.now(dt.timezone.utc).date()}
+
+
+def test_sql_over_registered_tables(spark, medium):
+    from colloquy.sources import sql
+
+    sql.register_tables(spark, medium)
+    got = sql.query(spark, "SELECT count(*) AS n FROM comment_table WHERE depth >= :d", {"d": 1}).first()["n"]
+    want = spark.read.parquet(f"{medium}/comment_table.parquet").where("depth >= 1").count()
+    assert got == want
