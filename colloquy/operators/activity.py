@@ -262,3 +262,37 @@ def orphan_comments(comment_pulls: DataFrame, post_pulls: DataFrame, posts: Data
     other = c.where(~F.col("_kind").isin("t3_", "t1_") | F.col("_kind").isNull())
     cols = ["run_id", "id", "subreddit_id", "parent_id"]
     return to_posts.select(*cols).unionByName(to_comments.select(*cols)).unionByName(other.select(*cols))
+
+
+def community_summary(communities: DataFrame, posts: DataFrame, comments: DataFrame, scores: DataFrame) -> DataFrame:
+    """One row per known community: its record, lifetime activity and its current top author.
+
+    Everything joined here has one row per community, so the joins are cheap;
+    the top author comes from a per-community top-1 that keeps a single row per
+    community and task before its shuffle.
+    """
+    bare = F.regexp_replace(F.col("subreddit_id"), "^t5_", "")
+    a = activity_union(posts, comments).withColumn("_cid", bare)
+    is_post = F.col("kind") == "post"
+    totals = a.groupBy("_cid").agg(
+        F.count(F.when(is_post, 1)).alias("posts"),
+        F.count(F.when(~is_post, 1)).alias("comments"),
+        F.count_distinct(F.when(identified(F.col("author_id")), F.col("author_id"))).alias("active_authors"),
+    )
+    s = scores.withColumn("_influence", F.col("frequency_score") + F.col("engagement_score")).where(identified(F.col("author_id")))
+    w = Window.partitionBy("subreddit_id").orderBy(F.col("_influence").desc(), F.col("author_id"))
+    top = s.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") == 1).select(
+        bare.alias("_cid"), F.col("author_id").alias("top_author"), F.col("_influence").alias("top_influence")
+    )
+    out = communities.withColumn("_cid", F.col("subreddit_id")).join(totals, "_cid", "left").join(top, "_cid", "left")
+    return out.select(
+        "subreddit_id",
+        "subreddit_name",
+        "subreddit_type",
+        "subreddit_subscribers",
+        F.coalesce(F.col("posts"), F.lit(0)).cast("long").alias("posts"),
+        F.coalesce(F.col("comments"), F.lit(0)).cast("long").alias("comments"),
+        F.coalesce(F.col("active_authors"), F.lit(0)).cast("long").alias("active_authors"),
+        "top_author",
+        "top_influence",
+    )

@@ -140,6 +140,13 @@ def heavy_hitter_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sk.heavy_hitter_authors(tables.comments(spark, tables_dir))
 
 
+def community_summary(spark: SparkSession, tables_dir: str, as_of=m.DEFAULT_AS_OF) -> DataFrame:
+    """Per community: its record, lifetime posts, comments and active authors, and its top author."""
+    posts, comments = _pc(spark, tables_dir)
+    scores = m.author_influence(posts, comments, as_of)
+    return a.community_summary(tables.communities(spark, tables_dir), posts, comments, scores)
+
+
 def author_segments(spark: SparkSession, tables_dir: str, k: int = 4, as_of=m.DEFAULT_AS_OF) -> DataFrame:
     """Behavioural segments of authors from their trailing-month influence measures."""
     posts, comments = _pc(spark, tables_dir)
@@ -458,6 +465,30 @@ LEFT JOIN dist d ON d.subreddit_id = nd.subreddit_id AND d.s = nd.node
 GROUP BY nd.subreddit_id, nd.node, n.n
 """
 
+_COMMUNITY_SUMMARY_TEMPLATE = f"""
+WITH {_ACTIVITY_SQL},
+s AS ({{score}}),
+totals AS (
+    SELECT CASE WHEN starts_with(subreddit_id, 't5_') THEN substr(subreddit_id, 4) ELSE subreddit_id END AS cid,
+           count(*) FILTER (WHERE kind = 'post') AS posts,
+           count(*) FILTER (WHERE kind = 'comment') AS comments,
+           count(DISTINCT author_id) FILTER (WHERE author_id IS NOT NULL AND author_id <> '') AS active_authors
+    FROM activity GROUP BY 1
+),
+top AS (
+    SELECT cid, author_id AS top_author, influence AS top_influence FROM (
+        SELECT CASE WHEN starts_with(subreddit_id, 't5_') THEN substr(subreddit_id, 4) ELSE subreddit_id END AS cid,
+               author_id, frequency_score + engagement_score AS influence,
+               row_number() OVER (PARTITION BY subreddit_id ORDER BY frequency_score + engagement_score DESC, author_id) AS pos
+        FROM s WHERE author_id IS NOT NULL AND author_id <> '')
+    WHERE pos = 1
+)
+SELECT c.subreddit_id, c.subreddit_name, c.subreddit_type, c.subreddit_subscribers,
+       coalesce(t.posts, 0) AS posts, coalesce(t.comments, 0) AS comments,
+       coalesce(t.active_authors, 0) AS active_authors, p.top_author, p.top_influence
+FROM community_table c LEFT JOIN totals t ON t.cid = c.subreddit_id LEFT JOIN top p ON p.cid = c.subreddit_id
+"""
+
 AUTHOR_OVERLAP_SQL = """
 WITH m AS (
     SELECT DISTINCT subreddit_id, author_id FROM (
@@ -472,3 +503,13 @@ p AS (
 SELECT p.a, p.b, p.shared, sa.n + sb.n - p.shared AS either, p.shared / (sa.n + sb.n - p.shared) AS jaccard
 FROM p JOIN s sa ON sa.subreddit_id = p.a JOIN s sb ON sb.subreddit_id = p.b
 """
+
+
+def _community_summary_sql() -> str:
+    from colloquy.plans.scoring import AUTHOR_INFLUENCE_SQL
+
+    return _COMMUNITY_SUMMARY_TEMPLATE.replace("{score}", AUTHOR_INFLUENCE_SQL)
+
+
+# Per community record, lifetime activity and top author (scores as of 2024-02-29).
+COMMUNITY_SUMMARY_SQL = _community_summary_sql()

@@ -38,6 +38,7 @@ SQL_CASES = [
     (reports.reply_reciprocity, reports.REPLY_RECIPROCITY_SQL),
     (reports.closeness, reports.CLOSENESS_SQL),
     (reports.author_overlap, reports.AUTHOR_OVERLAP_SQL),
+    (reports.community_summary, reports.COMMUNITY_SUMMARY_SQL),
 ]
 
 
