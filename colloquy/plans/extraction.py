@@ -173,11 +173,12 @@ def extract_snapshot(
     if names is not None:
         chosen = communities.select(F.concat(F.lit("t5_"), F.col("subreddit_id")).alias("_sid"))
         parsed = parsed.join(chosen, F.col("p.subreddit_id") == F.col("_sid"), "left_semi")
-    selection = x.recent_posts(parsed, lookback, cap)
+    selection = x.recent_posts(parsed, lookback, cap).checkpoint(eager=True)
     lines = x.selected_lines(parsed, selection).checkpoint(eager=True)
     flat = x.flatten_comments(lines).checkpoint(eager=True)
 
-    audit = _run_counts(selection, lines, flat)
+    # One row per community of the run: read by the audit write and three filters.
+    audit = _run_counts(selection, lines, flat).checkpoint(eager=True)
     formats.write_files(audit, f"{root}/audit", "json", "overwrite")
     formats.write_files(x.rejected_posts(parsed), f"{root}/quarantine", "json", "overwrite")
 
