@@ -29,8 +29,19 @@ _STAGED = {
 }
 
 
-def publish(df: DataFrame, path: str, schema=None) -> DataFrame:
-    """Write ``df`` as a new Parquet table at ``path`` and return it as read back."""
+# Creation-time column of each cumulative table: rows are written sorted by it
+# within each file, so Parquet row-group statistics let trailing-window scans
+# skip everything older than the window.
+TIME_COLUMN = {"post_table": "created_utc", "comment_table": "created"}
+
+
+def publish(df: DataFrame, path: str, schema=None, sort_by: str | None = None) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path`` and return it as read back.
+
+    ``sort_by`` sorts rows within each task (no shuffle) before writing.
+    """
+    if sort_by is not None:
+        df = df.sortWithinPartitions(sort_by)
     out = formats.load(df, path, mode="replace", fmt="parquet")
     return out if schema is None else out.select(*schemas.names(schema))
 
@@ -69,14 +80,14 @@ def upsert_posts(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN
     """Merge one run's staged posts into the post table (new table written)."""
     prepare(spark)
     merged = merge.upsert_posts(tables.posts(spark, tables_dir), tables.post_pulls(spark, tables_dir), run_id)
-    return publish(merged, fresh_dir(spark, "post_table"), schemas.POST)
+    return publish(merged, fresh_dir(spark, "post_table"), schemas.POST, TIME_COLUMN["post_table"])
 
 
 def upsert_comments(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN) -> DataFrame:
     """Merge one run's staged comments into the comment table (new table written)."""
     prepare(spark)
     merged = merge.upsert_comments(tables.comments(spark, tables_dir), tables.comment_pulls(spark, tables_dir), run_id)
-    return publish(merged, fresh_dir(spark, "comment_table"), schemas.COMMENT)
+    return publish(merged, fresh_dir(spark, "comment_table"), schemas.COMMENT, TIME_COLUMN["comment_table"])
 
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,22 +100,22 @@ def catch_up_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The post table after applying every landed run in run order (new table written)."""
     prepare(spark)
     merged = merge.catch_up_posts(tables.posts(spark, tables_dir), tables.post_pulls(spark, tables_dir))
-    return publish(merged, fresh_dir(spark, "post_table"), schemas.POST)
+    return publish(merged, fresh_dir(spark, "post_table"), schemas.POST, TIME_COLUMN["post_table"])
 
 
 def catch_up_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The comment table after applying every landed run in run order (new table written)."""
     prepare(spark)
     merged = merge.catch_up_comments(tables.comments(spark, tables_dir), tables.comment_pulls(spark, tables_dir))
-    return publish(merged, fresh_dir(spark, "comment_table"), schemas.COMMENT)
+    return publish(merged, fresh_dir(spark, "comment_table"), schemas.COMMENT, TIME_COLUMN["comment_table"])
 
 
 def _community_filter(df: DataFrame, community_ids: Sequence[str] | None) -> DataFrame:
     if not community_ids:
         return df
     raw = [c[3:] if c.startswith("t5_") else c for c in community_ids]
-    bare = F.regexp_replace(F.col("subreddit_id"), "^t5_", "")
-    return df.where(bare.isin(raw))
+    # Both id forms as one IN list, which the Parquet scan can push down.
+    return df.where(F.col("subreddit_id").isin(raw + ["t5_" + r for r in raw]))
 
 
 def refresh(
@@ -137,8 +148,8 @@ def refresh(
     new_posts = merge.catch_up(tables.posts(spark, tables_dir), staged["posts"], schemas.POST_KEY, merge.convert_posts)
     new_comments = merge.catch_up(tables.comments(spark, tables_dir), staged["comments"], schemas.COMMENT_KEY, merge.convert_comments)
     publish(new_communities, f"{root}/community_table", schemas.COMMUNITY)
-    posts = publish(new_posts, f"{root}/post_table", schemas.POST)
-    comments = publish(new_comments, f"{root}/comment_table", schemas.COMMENT)
+    posts = publish(new_posts, f"{root}/post_table", schemas.POST, TIME_COLUMN["post_table"])
+    comments = publish(new_comments, f"{root}/comment_table", schemas.COMMENT, TIME_COLUMN["comment_table"])
     scores = m.author_influence(posts, comments, t.to_date(as_of))
     return formats.load(scores, f"{root}/scores", mode="replace", fmt="parquet").select(*m.SCORE_COLUMNS)
 
