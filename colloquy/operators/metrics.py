@@ -174,7 +174,7 @@ def _daily_comment_partials(comments: DataFrame, first: dt.date, last: dt.date)
     )
 
 
-def _post_measures(partials: DataFrame, keys: list[str], weeks: Column) -> DataFrame:
+def _post_measures(partials: DataFrame, keys: list[str]) -> DataFrame:
     agg = partials.groupBy(*keys, *GROUP).agg(
         F.sum("p_n").alias("n"),
         F.sum("p_karma_sum").alias("ks"),
@@ -234,7 +234,7 @@ def influence_by_horizon(
     pp = attach(_daily_post_partials(posts, first, end))
     cp = attach(_daily_comment_partials(comments, first, end))
     keys = ["horizon_days"]
-    out = combine_measures(_post_measures(pp, keys, F.col("weeks")), _comment_measures(cp, keys), keys)
+    out = combine_measures(_post_measures(pp, keys), _comment_measures(cp, keys), keys)
     out = out.withColumn("load_date", date_literal(end)).withColumn("horizon_days", F.col("horizon_days").cast("int"))
     return out.select("horizon_days", *SCORE_COLUMNS)
 
@@ -267,7 +267,7 @@ def daily_influence_history(
     pp = attach(_daily_post_partials(posts, lo, b))
     cp = attach(_daily_comment_partials(comments, lo, b))
     keys = ["as_of"]
-    out = combine_measures(_post_measures(pp, keys, F.col("weeks")), _comment_measures(cp, keys), keys)
+    out = combine_measures(_post_measures(pp, keys), _comment_measures(cp, keys), keys)
     out = out.withColumn("load_date", F.col("as_of"))
     return out.select("as_of", *SCORE_COLUMNS)
 

@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from colloquy import schemas
 from colloquy.functions.time import epoch_to_instant, to_date
@@ -71,9 +70,8 @@ def _with_run(table: DataFrame) -> DataFrame:
 
 def _fold_cycles(spark: SparkSession, root: str, entity: str, base: DataFrame, waves: list[DataFrame], cycle: int, schema) -> DataFrame:
     """Ingest one arrival of ``entity`` and fold it into the latest table version."""
-    staged_schema = StructType(schema.fields)
     landing.land(waves[cycle], f"{root}/{entity}/landing")
-    ingest.ingest(spark, f"{root}/{entity}/landing", staged_schema, f"{root}/{entity}/staged", f"{root}/{entity}/checkpoint", F.lit(cycle))
+    ingest.ingest(spark, f"{root}/{entity}/landing", schema, f"{root}/{entity}/staged", f"{root}/{entity}/checkpoint", F.lit(cycle))
     batch = formats.read_files(spark, f"{root}/{entity}/staged", "parquet").where(F.col("cycle") == cycle).drop("cycle")
     current = base if cycle == 0 else formats.read_files(spark, f"{root}/{entity}/v{cycle - 1}", "parquet")
     keys = schemas.POST_KEY if entity == "posts" else schemas.COMMENT_KEY

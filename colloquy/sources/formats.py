@@ -93,10 +93,6 @@ def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_table_at(spark: SparkSession, path: str, schema: StructType | None = None, fmt: str = "parquet") -> DataFrame:
-    return read_files(spark, path, fmt, schema)
-
-
 def load(df: DataFrame, path: str, mode: str = "append", fmt: str = "parquet") -> DataFrame:
     """Load ``df`` into the table at ``path`` with a load mode; return the table as read back."""
     if mode not in MODES:
