@@ -335,11 +335,17 @@ def cross_community_influence(scores: DataFrame) -> DataFrame:
     """Each identified author's influence summed over communities, with their best community."""
     s = with_influence(scores).where(F.col("author_id").isNotNull() & (F.col("author_id") != ""))
     best = F.min_by("subreddit_id", F.struct((-F.col("influence")).alias("neg"), F.col("subreddit_id").alias("sid")))
-    out = s.groupBy("author_id").agg(
-        F.count(F.lit(1)).alias("communities"),
-        F.sum("frequency_score").alias("frequency_score"),
-        F.sum("engagement_score").alias("engagement_score"),
-        best.alias("best_subreddit_id"),
+    # Totals add the author's communities in community order, so they do not
+    # depend on the order in which partial sums meet (floating-point addition
+    # is not associative). An author has at most one row per community.
+    rows = F.array_sort(F.collect_list(F.struct("subreddit_id", "frequency_score", "engagement_score")))
+    out = s.groupBy("author_id").agg(F.count(F.lit(1)).alias("communities"), rows.alias("_rows"), best.alias("best_subreddit_id"))
+    out = out.select(
+        "author_id",
+        "communities",
+        F.aggregate("_rows", F.lit(0.0), lambda acc, r: acc + r["frequency_score"]).alias("frequency_score"),
+        F.aggregate("_rows", F.lit(0.0), lambda acc, r: acc + r["engagement_score"]).alias("engagement_score"),
+        "best_subreddit_id",
     )
     return out.select(
         "author_id",

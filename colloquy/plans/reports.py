@@ -458,7 +458,10 @@ walk AS (
     WHERE w.d < 3
 ), dist AS (SELECT subreddit_id, s, v, min(d) AS d FROM walk GROUP BY ALL)
 SELECT nd.subreddit_id, nd.node AS author,
-       CASE WHEN n.n <= 1 THEN 0.0 ELSE coalesce(sum(1.0 / d.d) FILTER (WHERE d.d > 0), 0) / (n.n - 1) END AS closeness,
+       CASE WHEN n.n <= 1 THEN 0.0
+            ELSE (CAST(count(*) FILTER (WHERE d.d = 1) AS DOUBLE)
+                  + count(*) FILTER (WHERE d.d = 2) / 2.0
+                  + count(*) FILTER (WHERE d.d = 3) / 3.0) / (n.n - 1) END AS closeness,
        count(*) FILTER (WHERE d.d > 0) AS reached
 FROM nodes nd JOIN n ON n.subreddit_id = nd.subreddit_id
 LEFT JOIN dist d ON d.subreddit_id = nd.subreddit_id AND d.s = nd.node
