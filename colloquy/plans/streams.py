@@ -46,8 +46,9 @@ def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_activity_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly comment activity per community from continuously landing comment files.
 
-    The stream keeps each comment once (state in the checkpoint); hourly
-    windows are then counted over the deduplicated comments.
+    The stream keeps each distinct comment record once (state in the
+    checkpoint); hourly windows then count distinct comment ids and identified
+    authors over those records, so copies and later runs count once.
     """
     prepare(spark)
     root = fresh_dir(spark, "activity-windows")
@@ -58,7 +59,7 @@ def streaming_activity_windows(spark: SparkSession, tables_dir: str) -> DataFram
     seen = formats.read_files(spark, f"{root}/comments", "parquet")
     win = F.window(epoch_to_instant("created"), "1 hour")
     out = seen.groupBy("subreddit_id", win.alias("w")).agg(
-        F.count(F.lit(1)).alias("comments"),
+        F.count_distinct("id").alias("comments"),
         F.count_distinct(F.when(identified(F.col("author_id")), F.col("author_id"))).alias("authors"),
     )
     return out.select("subreddit_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "comments", "authors")

@@ -54,10 +54,10 @@ def ingest(spark: SparkSession, landing_dir: str, schema: StructType, table_dir:
 def distinct_comments(
     spark: SparkSession, landing_dir: str, schema: StructType, table_dir: str, checkpoint_dir: str, columns: list[str]
 ) -> None:
-    """Keep each landed comment once, by (subreddit_id, id), however often it lands.
+    """Keep each distinct landed comment record (over ``columns``) once, however often it lands.
 
-    Streaming deduplication keeps the keys already seen in the checkpointed
+    Streaming deduplication keeps the records already seen in the checkpointed
     state store; with no watermark no comment is ever dropped as late.
     """
-    stream = landed_stream(spark, landing_dir, schema).select(*columns).dropDuplicates(["subreddit_id", "id"])
+    stream = landed_stream(spark, landing_dir, schema).select(*columns).dropDuplicates(columns)
     run_to_table(stream, table_dir, checkpoint_dir)

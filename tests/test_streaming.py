@@ -27,7 +27,7 @@ def test_restart_ingests_only_new_files(spark, small, tmp_path):
         assert rows_of(table.collect()) == rows_of(pulls.where(F.col("run_id").isin(landed)).collect())
 
 
-def test_deduplicated_stream_counts_each_comment_once(spark, small, tmp_path):
+def test_deduplicated_stream_keeps_each_record_once(spark, small, tmp_path):
     pulls = spark.read.parquet(f"{small}/comment_pulls.parquet")
     root = str(tmp_path)
     cols = ["subreddit_id", "id", "author_id", "created"]
@@ -37,7 +37,7 @@ def test_deduplicated_stream_counts_each_comment_once(spark, small, tmp_path):
     landing.land(pulls, f"{root}/landing")
     ingest.distinct_comments(spark, f"{root}/landing", schemas.COMMENT_LANDED, f"{root}/seen", f"{root}/ck", cols)
     seen = spark.read.parquet(f"{root}/seen")
-    assert seen.count() == pulls.select("subreddit_id", "id").distinct().count()
+    assert seen.count() == pulls.select(*cols).distinct().count()
 
 
 @pytest.mark.parametrize(
@@ -52,3 +52,7 @@ def test_deduplicated_stream_counts_each_comment_once(spark, small, tmp_path):
 )
 def test_jobs_match_sql(spark, small, job, sql):
     assert_same_as_sql(job(spark, small), sql, small)
+
+
+def test_activity_windows_on_odd_rows(spark, odd):
+    assert_same_as_sql(streams.streaming_activity_windows(spark, odd), streams.STREAMING_ACTIVITY_WINDOWS_SQL, odd)
