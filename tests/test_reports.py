@@ -261,3 +261,37 @@ def test_sentiment_scores_made_up_comments(spark):
     assert per == {"a": (3, 0, 1.0), "b": (0, 2, -1.0), "c": (1, 1, 0.0)}
     trend = sentiment.sentiment_trend(df).collect()
     assert [(r["comments"], r["positive"], r["negative"]) for r in trend] == [(3, 1, 1)]
+
+
+PLAN_JOBS = [
+    reports.weekly_activity,
+    reports.hourly_activity,
+    reports.author_activity_profile,
+    reports.new_vs_returning_authors,
+    reports.deleted_author_share,
+    reports.moderation_summary,
+    reports.flair_breakdown,
+    reports.controversial_authors,
+    reports.thread_depth_distribution,
+    reports.posts_with_community_names,
+    reports.vote_trajectory,
+    reports.community_growth,
+    reports.landing_audit,
+    reports.orphan_comments,
+    reports.response_time,
+    reports.interaction_edges,
+    reports.replies_received,
+    reports.reply_reciprocity,
+    reports.approx_distinct_authors,
+    reports.approx_karma_quantiles,
+    reports.heavy_hitter_authors,
+    reports.comment_sentiment_trend,
+    reports.community_summary,
+]
+
+
+@pytest.mark.parametrize("job", PLAN_JOBS, ids=[j.__name__ for j in PLAN_JOBS])
+def test_plans_stay_distributed_and_in_the_jvm(spark, small, job):
+    plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+    for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"]:
+        assert bad not in plan, bad
