@@ -191,9 +191,10 @@ def extract_snapshot(
     communities = communities.join(
         aborted, (communities["run_id"] == aborted["run_id"]) & (F.concat(F.lit("t5_"), communities["subreddit_id"]) == aborted["_sid"]), "left_anti"
     )
-    landing.land(posts.drop("line_no"), f"{root}/posts")
-    landing.land(comments, f"{root}/comments")
-    landing.land(communities, f"{root}/communities")
+    # All three entities of one community and run land under the same folder names.
+    landing.land(posts.drop("line_no"), f"{root}/posts", landing.bare_community())
+    landing.land(comments, f"{root}/comments", landing.bare_community())
+    landing.land(communities, f"{root}/communities", landing.bare_community())
     landed = landing.read_landed(spark, f"{root}/posts", StructType(schemas.POST_STAGED.fields + [StructField("run_id", StringType())]))
     return landed.select(*schemas.names(schemas.POST_STAGED))
 

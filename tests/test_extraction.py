@@ -159,7 +159,9 @@ def test_snapshot_lands_nothing_for_an_aborted_community(spark, tmp_path):
     out = extraction.extract_snapshot(spark, str(tmp_path), run_id=RUN, out_dir=str(tmp_path / "snap"))
     assert [r["id"] for r in out.collect()] == ["q3"]
     comments = landing.read_landed(spark, str(tmp_path / "snap" / "comments"), schemas.COMMENT_STAGED)
-    assert [r["id"] for r in comments.collect()] == ["e1"]
+    assert [(r["id"], r["community"], r["run"]) for r in comments.collect()] == [("e1", "a", "20241031T060000")]
+    posts = landing.read_landed(spark, str(tmp_path / "snap" / "posts"), schemas.POST_STAGED)
+    assert [(r["id"], r["community"]) for r in posts.collect()] == [("q3", "b")]
 
 
 SQL_CASES = [
