@@ -1,6 +1,6 @@
 """Entity schemas, keys and required fields.
 
-Column names and order are the data contract shared by every stage. The three
+Column names and order are shared by every stage of the pipeline. The three
 entities exist in three forms:
 
 * final (cumulative) tables, with creation times as timestamps,
