@@ -78,6 +78,8 @@ def _fold_cycles(spark: SparkSession, root: str, entity: str, base: DataFrame, w
     keys = schemas.POST_KEY if entity == "posts" else schemas.COMMENT_KEY
     convert = merge.convert_posts if entity == "posts" else merge.convert_comments
     folded = merge.fold_newer(current, batch, keys, convert)
+    # Sorted by creation time within files, like the published tables.
+    folded = folded.sortWithinPartitions("created_utc" if entity == "posts" else "created")
     return formats.load(folded, f"{root}/{entity}/v{cycle}", "replace")
 
 

@@ -73,7 +73,13 @@ def read_files(spark: SparkSession, path: str, fmt: str = "json", schema: Struct
 
 
 def write_files(df: DataFrame, path: str, fmt: str = "json", mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write files of one format. JSON keeps null fields; CSV keeps free text intact."""
+    """Write files of one format. JSON keeps null fields; CSV keeps free text intact.
+
+    A partitioned write is rebalanced on its partition columns first, so each
+    small folder gets one file and a large one is split over several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.format(_format_name(fmt)).mode(mode)
     if fmt == "json":
         w = w.options(**JSON_WRITE_OPTIONS)
