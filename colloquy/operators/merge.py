@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from colloquy import schemas
 from colloquy.functions.time import epoch_to_whole_ts
+from colloquy.session import materialize
 
 _LO = "_colloquy_lo"
 _HI = "_colloquy_hi"
@@ -90,7 +91,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     # also runs the key checks before anything is published, and gives adaptive
     # execution the batch's real size, so small batches broadcast their keys
     # and the (much larger) target is not shuffled.
-    source = source.select(*target.columns).checkpoint(eager=True)
+    source = source.select(*target.columns).transform(materialize)
     # Plain equality on the key names: a NULL target key never matches and stays.
     kept = target.join(source.select(*keys), keys, "left_anti")
     return kept.unionByName(source)
@@ -168,6 +169,6 @@ def fold_newer(current: DataFrame, batch: DataFrame, keys: Sequence[str], conver
         newest = convert(newest.drop(run_col)).join(run, keys)
     held = current.select(*keys, F.col(run_col).alias("_held_run"))
     wins = newest.join(held, keys, "left").where(F.col("_held_run").isNull() | (F.col("_held_run") <= F.col(run_col)))
-    wins = wins.select(*current.columns).checkpoint(eager=True)
+    wins = wins.select(*current.columns).transform(materialize)
     kept = current.join(wins.select(*keys), keys, "left_anti")
     return kept.unionByName(wins)

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from colloquy.session import materialize
+
 _PID = "_colloquy_pid"
 _LOCAL = "_colloquy_local_rank"
 _COUNT = "_colloquy_count"
@@ -43,7 +45,7 @@ def rank_within(
     group = list(group)
     keys = [F.col(g).asc_nulls_last() for g in group] + list(order)
     spread = df.repartitionByRange(n, *keys).withColumn(_PID, F.spark_partition_id())
-    spread = spread.checkpoint(eager=True)
+    spread = spread.transform(materialize)
 
     counts = spread.groupBy(_PID, *group).agg(F.count(F.lit(1)).alias(_COUNT))
     by_pid = Window.partitionBy(*group).orderBy(_PID) if group else Window.orderBy(_PID)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colloquy.operators.activity import identified
+from colloquy.session import materialize
 
 OPEN, DONE, DEAD = "open", "done", "dead"
 
@@ -32,7 +33,7 @@ def _initial_pointers(comments: DataFrame) -> DataFrame:
 
 def thread_roots(comments: DataFrame) -> DataFrame:
     """Per comment: the post at the root of its thread and the number of links followed."""
-    state = _initial_pointers(comments).checkpoint(eager=True)
+    state = _initial_pointers(comments).transform(materialize)
     n = state.count()
     max_rounds = math.ceil(math.log2(max(n, 2))) + 2
     for _ in range(max_rounds):
@@ -47,7 +48,7 @@ def thread_roots(comments: DataFrame) -> DataFrame:
             F.col("_lp").alias("ptr"),
             (F.col("hops") + F.coalesce(F.col("_lh"), F.lit(0))).alias("hops"),
         )
-        state = state.where(F.col("status") != OPEN).unionByName(stepped).checkpoint(eager=True)
+        state = state.where(F.col("status") != OPEN).unionByName(stepped).transform(materialize)
     done = F.col("status") == DONE
     return state.select(
         "id",

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from colloquy import schemas
 from colloquy.functions import time as t
 from colloquy.operators import extract as x
-from colloquy.session import fresh_dir, prepare
+from colloquy.session import fresh_dir, materialize, prepare
 from colloquy.sources import formats, landing, tables
 
 DEFAULT_RUN = "20240402T06:00:00"
@@ -173,12 +173,12 @@ def extract_snapshot(
     if names is not None:
         chosen = communities.select(F.concat(F.lit("t5_"), F.col("subreddit_id")).alias("_sid"))
         parsed = parsed.join(chosen, F.col("p.subreddit_id") == F.col("_sid"), "left_semi")
-    selection = x.recent_posts(parsed, lookback, cap).checkpoint(eager=True)
-    lines = x.selected_lines(parsed, selection).checkpoint(eager=True)
-    flat = x.flatten_comments(lines).checkpoint(eager=True)
+    selection = x.recent_posts(parsed, lookback, cap).transform(materialize)
+    lines = x.selected_lines(parsed, selection).transform(materialize)
+    flat = x.flatten_comments(lines).transform(materialize)
 
     # One row per community of the run: read by the audit write and three filters.
-    audit = _run_counts(selection, lines, flat).checkpoint(eager=True)
+    audit = _run_counts(selection, lines, flat).transform(materialize)
     formats.write_files(audit, f"{root}/audit", "json", "overwrite")
     formats.write_files(x.rejected_posts(parsed), f"{root}/quarantine", "json", "overwrite")
 

@@ -14,7 +14,7 @@ from colloquy.operators import segments as seg
 from colloquy.operators import sentiment as sent
 from colloquy.operators import sketches as sk
 from colloquy.operators import threads as th
-from colloquy.session import prepare
+from colloquy.session import materialize, prepare
 from colloquy.sources import tables
 
 
@@ -180,22 +180,22 @@ def reply_reciprocity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of authors on each community's reply graph."""
-    return g.pagerank(_edges(spark, tables_dir).checkpoint(eager=True))
+    return g.pagerank(_edges(spark, tables_dir).transform(materialize))
 
 
 def closeness(spark: SparkSession, tables_dir: str, hops: int = 3) -> DataFrame:
     """Hop-limited harmonic closeness of authors per community."""
-    return g.closeness(_edges(spark, tables_dir).checkpoint(eager=True), hops)
+    return g.closeness(_edges(spark, tables_dir).transform(materialize), hops)
 
 
 def betweenness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Betweenness centrality of authors per community."""
-    return g.betweenness(_edges(spark, tables_dir).checkpoint(eager=True))
+    return g.betweenness(_edges(spark, tables_dir).transform(materialize))
 
 
 def user_clusters(spark: SparkSession, tables_dir: str, rounds: int = 10) -> DataFrame:
     """Clusters of interconnected authors per community by label propagation."""
-    return g.label_propagation(_edges(spark, tables_dir).checkpoint(eager=True), rounds)
+    return g.label_propagation(_edges(spark, tables_dir).transform(materialize), rounds)
 
 
 def author_overlap(spark: SparkSession, tables_dir: str, min_shared: int = 10) -> DataFrame:

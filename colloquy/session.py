@@ -12,12 +12,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings every job relies on (UTC session time zone)."""
+    """Apply the settings every job relies on: UTC session time zone, a checkpoint folder."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    checkpoint_root(spark)
     return spark
 
 
@@ -25,24 +26,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    In local mode with neither set, a private folder is made and registered;
-    on a cluster an unset folder is an error, since a machine-local path would
-    not be visible to the executors.
+    In local mode with neither set, a private folder is made and registered as
+    the context's checkpoint folder; on a cluster an unset folder is an error,
+    since a machine-local path would not be visible to the executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="colloquy-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="colloquy-"))
+        root = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared folder for one job run."""
     return f"{checkpoint_root(spark)}/colloquy/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder (eagerly), cutting its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
