@@ -97,10 +97,15 @@ def _pagerank(edge_list, d=0.85):
     return pr
 
 
-def test_pagerank_matches_power_iteration(spark, medium):
+# Edge bounds that solve every community in one task, none, or the smaller half.
+@pytest.mark.parametrize("split", ["local", "distributed", "mixed"])
+def test_pagerank_matches_power_iteration(spark, medium, split):
     edges = _edges(spark, medium).checkpoint(eager=True)
+    sizes = sorted(r[0] for r in edges.groupBy("subreddit_id").count().select("count").collect())
+    local_edge_limit = {"local": g.LOCAL_EDGE_LIMIT, "distributed": 0, "mixed": sizes[len(sizes) // 2]}[split]
+    assert split != "mixed" or 0 < local_edge_limit < sizes[-1]
     got = defaultdict(dict)
-    for r in g.pagerank(edges).collect():
+    for r in g.pagerank(edges, local_edge_limit=local_edge_limit).collect():
         got[r["subreddit_id"]][r["author"]] = r["pr"]
     for sid, edge_list in _by_community(edges).items():
         want = _pagerank(edge_list)
