@@ -97,13 +97,29 @@ def _pagerank(edge_list, d=0.85):
     return pr
 
 
-# Edge bounds that solve every community in one task, none, or the smaller half.
-@pytest.mark.parametrize("split", ["local", "distributed", "mixed"])
+SPLITS = ["local", "distributed", "mixed"]
+
+
+def _limit(counts, split, local_limit):
+    """A size bound that solves every community in one task, none, or the smaller half."""
+    sizes = sorted(counts.values())
+    limit = {"local": local_limit, "distributed": 0, "mixed": sizes[len(sizes) // 2]}[split]
+    assert split != "mixed" or 0 < limit < sizes[-1]
+    return limit
+
+
+def _edge_counts(edges):
+    return {r[0]: r[1] for r in edges.groupBy("subreddit_id").count().collect()}
+
+
+def _node_counts(edges):
+    return {r[0]: r[1] for r in g.nodes_of(edges).groupBy("subreddit_id").count().collect()}
+
+
+@pytest.mark.parametrize("split", SPLITS)
 def test_pagerank_matches_power_iteration(spark, medium, split):
     edges = _edges(spark, medium).checkpoint(eager=True)
-    sizes = sorted(r[0] for r in edges.groupBy("subreddit_id").count().select("count").collect())
-    local_edge_limit = {"local": g.LOCAL_EDGE_LIMIT, "distributed": 0, "mixed": sizes[len(sizes) // 2]}[split]
-    assert split != "mixed" or 0 < local_edge_limit < sizes[-1]
+    local_edge_limit = _limit(_edge_counts(edges), split, g.LOCAL_EDGE_LIMIT)
     got = defaultdict(dict)
     for r in g.pagerank(edges, local_edge_limit=local_edge_limit).collect():
         got[r["subreddit_id"]][r["author"]] = r["pr"]
@@ -136,9 +152,10 @@ def _label_propagation(edge_list, rounds):
     return label
 
 
-def test_label_propagation_matches_simulation(spark, medium):
+@pytest.mark.parametrize("split", SPLITS)
+def test_label_propagation_matches_simulation(spark, medium, split):
     edges = _edges(spark, medium).checkpoint(eager=True)
-    out = g.label_propagation(edges, 10).collect()
+    out = g.label_propagation(edges, 10, local_edge_limit=_limit(_edge_counts(edges), split, g.LOCAL_EDGE_LIMIT)).collect()
     got = defaultdict(dict)
     sizes = defaultdict(dict)
     for r in out:
@@ -153,6 +170,18 @@ def test_label_propagation_matches_simulation(spark, medium):
         assert sizes[sid] == {v: counts[lab] for v, lab in want.items()}
 
 
+@pytest.mark.parametrize("split", ["distributed", "mixed"])
+def test_closeness_is_the_same_solved_locally_or_over_the_cluster(spark, medium, split):
+    edges = _edges(spark, medium).checkpoint(eager=True)
+    limit = _limit(_node_counts(edges), split, g.LOCAL_NODE_LIMIT)
+    local = {(r[0], r[1]): (r[2], r[3]) for r in g.closeness(edges).collect()}
+    split_run = {(r[0], r[1]): (r[2], r[3]) for r in g.closeness(edges, local_node_limit=limit).collect()}
+    assert set(split_run) == set(local)
+    for k, (score, reached) in local.items():
+        assert split_run[k][1] == reached
+        assert split_run[k][0] == pytest.approx(score, rel=1e-12)
+
+
 def _betweenness(edge_list):
     adj = defaultdict(set)
     for u, v, _ in edge_list:
