@@ -211,10 +211,12 @@ def _betweenness(edge_list):
     return {v: b / 2 for v, b in bc.items()}
 
 
-def test_betweenness_is_exact_when_every_node_is_a_pivot(spark, small):
+@pytest.mark.parametrize("split", SPLITS)
+def test_betweenness_is_exact_when_every_node_is_a_pivot(spark, small, split):
     edges = _edges(spark, small).checkpoint(eager=True)
+    limit = _limit(_edge_counts(edges), split, g.LOCAL_EDGE_LIMIT)
     got = defaultdict(dict)
-    for r in g.betweenness(edges, pivots=100_000).collect():
+    for r in g.betweenness(edges, pivots=100_000, local_edge_limit=limit).collect():
         got[r["subreddit_id"]][r["author"]] = r["betweenness"]
     for sid, edge_list in _by_community(edges).items():
         want = _betweenness(edge_list)
@@ -223,6 +225,15 @@ def test_betweenness_is_exact_when_every_node_is_a_pivot(spark, small):
             assert got[sid][v] == pytest.approx(b, abs=1e-9)
 
 
+def test_betweenness_pivots_are_the_same_solved_locally_or_over_the_cluster(spark, medium):
+    edges = _edges(spark, medium).checkpoint(eager=True)
+    local = {(r[0], r[1]): r[2] for r in g.betweenness(edges, pivots=8).collect()}
+    spread = {(r[0], r[1]): r[2] for r in g.betweenness(edges, pivots=8, local_edge_limit=0).collect()}
+    assert set(spread) == set(local)
+    for k, b in local.items():
+        assert spread[k] == pytest.approx(b, rel=1e-9, abs=1e-9)
+
+
 def test_distinct_author_estimates_within_five_percent(spark, medium):
     pulls = spark.read.parquet(f"{medium}/comment_pulls.parquet")
     est = {(r[0], r[1]): r[2] for r in sk.approx_distinct_authors(pulls).collect()}
