@@ -1,8 +1,10 @@
-"""Streaming jobs: continuous ingest, hourly activity, post upserts and live scores.
+"""Streaming jobs over landed files: continuous ingest, hourly activity, post upserts and live scores.
 
-Each job lands the landed records of ``tables_dir`` as JSON-lines files in two
-arrivals, and runs its streaming query once per arrival from the same
-checkpoint (a stop and a restart in between), then returns the final table.
+Each job reads JSON-lines files as they land under a landing folder
+(``<landing>/community=<id>/run=<run>/``, as the extraction lands them) with a
+Structured Streaming file source and ``availableNow`` triggers: a scheduler
+starts the job after every landing, and the checkpoint makes each start pick up
+exactly the files that arrived since the previous one.
 """
 
 from __future__ import annotations
@@ -17,46 +19,31 @@ from colloquy.functions.time import epoch_to_instant, to_date
 from colloquy.operators import merge
 from colloquy.operators import metrics as m
 from colloquy.operators.activity import identified
-from colloquy.session import fresh_dir, prepare
-from colloquy.sources import formats, landing, tables
+from colloquy.session import prepare
+from colloquy.sources import formats
 from colloquy.streaming import ingest
 
+ACTIVITY_COLUMNS = ["subreddit_id", "id", "author_id", "created"]
 
-def _arrivals(landed: DataFrame, newest_first: bool = False) -> list[DataFrame]:
-    """Split landed records into two arrivals by run: older runs, then newer ones (or the reverse)."""
-    runs = sorted(r["run_id"] for r in landed.select("run_id").distinct().collect())
-    if not runs:
-        return [landed]
-    cut = runs[len(runs) // 2]
-    older = landed.where(F.col("run_id") < F.lit(cut))
-    newer = landed.where(F.col("run_id") >= F.lit(cut))
-    return [newer, older] if newest_first else [older, newer]
 
-
-def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed comment files ingested continuously into an append-only table."""
+def ingest_landed_comments(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Append the comment files landed since the last start to an append-only table; return the table."""
     prepare(spark)
-    root = fresh_dir(spark, "ingest")
-    for wave in _arrivals(tables.comment_pulls(spark, tables_dir)):
-        landing.land(wave, f"{root}/landing")
-        ingest.ingest(spark, f"{root}/landing", schemas.COMMENT_LANDED, f"{root}/table", f"{root}/checkpoint")
-    return formats.read_files(spark, f"{root}/table", "parquet", schemas.COMMENT_LANDED)
+    ingest.ingest(spark, landing_dir, schemas.COMMENT_LANDED, table_dir, checkpoint_dir)
+    return formats.read_files(spark, table_dir, "parquet", schemas.COMMENT_LANDED)
 
 
-def streaming_activity_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly comment activity per community from continuously landing comment files.
+def hourly_comment_activity(spark: SparkSession, landing_dir: str, seen_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Hourly comment activity per community over every comment landed so far.
 
     The stream keeps each distinct comment record once (state in the
-    checkpoint); hourly windows then count distinct comment ids and identified
-    authors over those records, so copies and later runs count once.
+    checkpoint, no watermark, so nothing is dropped as late); hourly windows
+    then count distinct comment ids and identified authors over those
+    records, so copies and later runs count once.
     """
     prepare(spark)
-    root = fresh_dir(spark, "activity-windows")
-    cols = ["subreddit_id", "id", "author_id", "created"]
-    for wave in _arrivals(tables.comment_pulls(spark, tables_dir)):
-        landing.land(wave, f"{root}/landing")
-        ingest.distinct_comments(spark, f"{root}/landing", schemas.COMMENT_LANDED, f"{root}/comments", f"{root}/checkpoint", cols)
-    seen = formats.read_files(spark, f"{root}/comments", "parquet")
+    ingest.distinct_comments(spark, landing_dir, schemas.COMMENT_LANDED, seen_dir, checkpoint_dir, ACTIVITY_COLUMNS)
+    seen = formats.read_files(spark, seen_dir, "parquet")
     win = F.window(epoch_to_instant("created"), "1 hour")
     out = seen.groupBy("subreddit_id", win.alias("w")).agg(
         F.count_distinct("id").alias("comments"),
@@ -65,16 +52,18 @@ def streaming_activity_windows(spark: SparkSession, tables_dir: str) -> DataFram
     return out.select("subreddit_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "comments", "authors")
 
 
-def _with_run(table: DataFrame) -> DataFrame:
-    return table.withColumn("run_id", F.lit(None).cast("string"))
-
+def fold_landed(spark: SparkSession, root: str, entity: str, current: DataFrame, cycle: int) -> DataFrame:
+    """Fold the ``entity`` files landed under ``<root>/<entity>/landing`` since the last start into ``current``.
 
-def _fold_cycles(spark: SparkSession, root: str, entity: str, base: DataFrame, waves: list[DataFrame], cycle: int, schema) -> DataFrame:
-    """Ingest one arrival of ``entity`` and fold it into the latest table version."""
-    landing.land(waves[cycle], f"{root}/{entity}/landing")
+    The start tags its rows with ``cycle`` in the staged table; the copy from
+    the newest run wins, whatever order the runs landed in, so ``current``
+    must keep its ``run_id`` column (see ``with_run``). The folded table, with
+    ``run_id``, is written as version ``<root>/<entity>/v<cycle>`` and returned.
+    """
+    prepare(spark)
+    schema = schemas.POST_LANDED if entity == "posts" else schemas.COMMENT_LANDED
     ingest.ingest(spark, f"{root}/{entity}/landing", schema, f"{root}/{entity}/staged", f"{root}/{entity}/checkpoint", F.lit(cycle))
     batch = formats.read_files(spark, f"{root}/{entity}/staged", "parquet").where(F.col("cycle") == cycle).drop("cycle")
-    current = base if cycle == 0 else formats.read_files(spark, f"{root}/{entity}/v{cycle - 1}", "parquet")
     keys = schemas.POST_KEY if entity == "posts" else schemas.COMMENT_KEY
     convert = merge.convert_posts if entity == "posts" else merge.convert_comments
     folded = merge.fold_newer(current, batch, keys, convert)
@@ -83,45 +72,20 @@ def _fold_cycles(spark: SparkSession, root: str, entity: str, base: DataFrame, w
     return formats.load(folded, f"{root}/{entity}/v{cycle}", "replace")
 
 
-def streaming_post_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The post table kept current from post files landing out of run order."""
-    prepare(spark)
-    root = fresh_dir(spark, "post-upsert")
-    base = _with_run(tables.posts(spark, tables_dir))
-    waves = _arrivals(tables.post_pulls(spark, tables_dir), newest_first=True)
-    out = None
-    for cycle in range(len(waves)):
-        out = _fold_cycles(spark, root, "posts", base, waves, cycle, schemas.POST_LANDED)
-    return out.select(*schemas.names(schemas.POST))
+def with_run(table: DataFrame) -> DataFrame:
+    """A cumulative table with the ``run_id`` column the folded versions carry."""
+    return table.withColumn("run_id", F.lit(None).cast("string"))
 
 
-def streaming_author_influence(spark: SparkSession, tables_dir: str, as_of: dt.date | str = dt.date(2024, 3, 31)) -> DataFrame:
-    """The trailing-month score table, replaced after every arrival of post and comment files."""
-    prepare(spark)
-    root = fresh_dir(spark, "live-scores")
-    post_waves = _arrivals(tables.post_pulls(spark, tables_dir), newest_first=True)
-    comment_waves = _arrivals(tables.comment_pulls(spark, tables_dir), newest_first=True)
-    posts_base = _with_run(tables.posts(spark, tables_dir))
-    comments_base = _with_run(tables.comments(spark, tables_dir))
-    scores = None
-    for cycle in range(max(len(post_waves), len(comment_waves))):
-        posts = _fold_cycles(spark, root, "posts", posts_base, post_waves, min(cycle, len(post_waves) - 1), schemas.POST_LANDED)
-        comments = _fold_cycles(spark, root, "comments", comments_base, comment_waves, min(cycle, len(comment_waves) - 1), schemas.COMMENT_LANDED)
-        fresh = m.author_influence(posts.drop("run_id"), comments.drop("run_id"), to_date(as_of))
-        scores = formats.load(fresh, f"{root}/scores", "replace").select(*m.SCORE_COLUMNS)
-    return scores
-
-
-# Hourly windows of distinct comments per community, in plain SQL.
-STREAMING_ACTIVITY_WINDOWS_SQL = """
-WITH c AS (
-    SELECT DISTINCT subreddit_id, id, author_id,
-           timezone('UTC', make_timestamp(CAST(round(created * 1000000) AS BIGINT))) AS ts
-    FROM comment_pulls
-)
-SELECT subreddit_id, time_bucket(INTERVAL 1 HOUR, ts) AS window_start,
-       time_bucket(INTERVAL 1 HOUR, ts) + INTERVAL 1 HOUR AS window_end,
-       count(DISTINCT id) AS comments,
-       count(DISTINCT author_id) FILTER (WHERE author_id IS NOT NULL AND author_id <> '') AS authors
-FROM c GROUP BY ALL
-"""
+def rescore_landed(
+    spark: SparkSession, root: str, posts: DataFrame, comments: DataFrame, cycle: int, as_of: dt.date | str = dt.date(2024, 3, 31)
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fold newly landed post and comment files, then replace the trailing-month score table.
+
+    Returns the folded posts, the folded comments and the scores.
+    """
+    posts = fold_landed(spark, root, "posts", posts, cycle)
+    comments = fold_landed(spark, root, "comments", comments, cycle)
+    fresh = m.author_influence(posts.drop("run_id"), comments.drop("run_id"), to_date(as_of))
+    scores = formats.load(fresh, f"{root}/scores", "replace").select(*m.SCORE_COLUMNS)
+    return posts, comments, scores

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-import pytest
+import datetime as dt
+import math
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from colloquy import schemas
@@ -40,19 +43,31 @@ def test_deduplicated_stream_keeps_each_record_once(spark, small, tmp_path):
     assert seen.count() == pulls.select(*cols).distinct().count()
 
 
-@pytest.mark.parametrize(
-    "job,sql",
-    [
-        (streams.incremental_ingest, "SELECT * FROM comment_pulls"),
-        (streams.streaming_activity_windows, streams.STREAMING_ACTIVITY_WINDOWS_SQL),
-        (streams.streaming_post_upsert, loading.CATCH_UP_POSTS_SQL),
-        (streams.streaming_author_influence, loading.REFRESH_SQL),
-    ],
-    ids=["incremental_ingest", "streaming_activity_windows", "streaming_post_upsert", "streaming_author_influence"],
-)
-def test_jobs_match_sql(spark, small, job, sql):
-    assert_same_as_sql(job(spark, small), sql, small)
+def test_out_of_order_landings_keep_the_newest_copy(spark, small, tmp_path):
+    pulls = spark.read.parquet(f"{small}/post_pulls.parquet")
+    runs = sorted(r[0] for r in pulls.select("run_id").distinct().collect())
+    root = str(tmp_path)
+    current = streams.with_run(spark.read.parquet(f"{small}/post_table.parquet"))
+    # The newer half of the runs lands first, the older half after it.
+    for cycle, batch in enumerate([runs[len(runs) // 2 :], runs[: len(runs) // 2]]):
+        landing.land(pulls.where(F.col("run_id").isin(batch)), f"{root}/posts/landing")
+        current = streams.fold_landed(spark, root, "posts", current, cycle)
+    assert_same_as_sql(current.select(*schemas.names(schemas.POST)), loading.CATCH_UP_POSTS_SQL, small)
 
 
-def test_activity_windows_on_odd_rows(spark, odd):
-    assert_same_as_sql(streams.streaming_activity_windows(spark, odd), streams.STREAMING_ACTIVITY_WINDOWS_SQL, odd)
+def test_hourly_activity_counts_each_comment_once(spark, small, tmp_path):
+    pulls = spark.read.parquet(f"{small}/comment_pulls.parquet")
+    runs = sorted(r[0] for r in pulls.select("run_id").distinct().collect())
+    root = str(tmp_path)
+    # The third landing repeats three runs as new files; nothing may count twice.
+    for wave, batch in enumerate([runs[: len(runs) // 2], runs[len(runs) // 2 :], runs[:3]]):
+        landing.land(pulls.where(F.col("run_id").isin(batch)), f"{root}/landing/wave{wave}")
+        out = streams.hourly_comment_activity(spark, f"{root}/landing", f"{root}/seen", f"{root}/ck")
+    ids, authors = defaultdict(set), defaultdict(set)
+    for r in pulls.select("subreddit_id", "id", "author_id", "created").collect():
+        hour = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=math.floor(r["created"] / 3600) * 3600)
+        ids[(r["subreddit_id"], hour)].add(r["id"])
+        if r["author_id"]:
+            authors[(r["subreddit_id"], hour)].add(r["author_id"])
+    got = {(r[0], r[1]): (r[2] - r[1], r[3], r[4]) for r in out.collect()}
+    assert got == {k: (dt.timedelta(hours=1), len(v), len(authors[k])) for k, v in ids.items()}
