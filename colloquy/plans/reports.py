@@ -178,24 +178,27 @@ def reply_reciprocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.reply_reciprocity(_edges(spark, tables_dir))
 
 
-def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pagerank(spark: SparkSession, tables_dir: str, local_edge_limit: int = g.LOCAL_EDGE_LIMIT) -> DataFrame:
     """PageRank of authors on each community's reply graph."""
-    return g.pagerank(_edges(spark, tables_dir).transform(materialize))
+    return g.pagerank(_edges(spark, tables_dir).transform(materialize), local_edge_limit=local_edge_limit)
 
 
-def closeness(spark: SparkSession, tables_dir: str, hops: int = 3) -> DataFrame:
+def closeness(
+    spark: SparkSession, tables_dir: str, hops: int = 3, local_node_limit: int = g.LOCAL_NODE_LIMIT, local_edge_limit: int = g.LOCAL_EDGE_LIMIT
+) -> DataFrame:
     """Hop-limited harmonic closeness of authors per community."""
-    return g.closeness(_edges(spark, tables_dir).transform(materialize), hops)
+    edges = _edges(spark, tables_dir).transform(materialize)
+    return g.closeness(edges, hops, local_node_limit=local_node_limit, local_edge_limit=local_edge_limit)
 
 
-def betweenness(spark: SparkSession, tables_dir: str) -> DataFrame:
+def betweenness(spark: SparkSession, tables_dir: str, local_edge_limit: int = g.LOCAL_EDGE_LIMIT) -> DataFrame:
     """Betweenness centrality of authors per community."""
-    return g.betweenness(_edges(spark, tables_dir).transform(materialize))
+    return g.betweenness(_edges(spark, tables_dir).transform(materialize), local_edge_limit=local_edge_limit)
 
 
-def user_clusters(spark: SparkSession, tables_dir: str, rounds: int = 10) -> DataFrame:
+def user_clusters(spark: SparkSession, tables_dir: str, rounds: int = 10, local_edge_limit: int = g.LOCAL_EDGE_LIMIT) -> DataFrame:
     """Clusters of interconnected authors per community by label propagation."""
-    return g.label_propagation(_edges(spark, tables_dir).transform(materialize), rounds)
+    return g.label_propagation(_edges(spark, tables_dir).transform(materialize), rounds, local_edge_limit=local_edge_limit)
 
 
 def author_overlap(spark: SparkSession, tables_dir: str, min_shared: int = 10) -> DataFrame:
