@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colloquy.llm import fingerprints, pieces, shards, simhash
+from colloquy.llm import fingerprints, labelled, pieces, quality, repeats, search, shards, simhash, toxicity, webpages
 from colloquy.session import prepare
 from colloquy.sources.tables import table_path
 
@@ -50,3 +50,51 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in 16 shards of near equal bytes."""
     placed = shards.assign(table(spark, tables_dir, "documents"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+# Labelled documents of each class that a classifier is fitted on.
+LABELLED_PER_CLASS = 3000
+
+
+def _taught(spark: SparkSession, docs: DataFrame, tables_dir: str, label: str, parts: int, held: int) -> tuple[DataFrame, float | None]:
+    """A bounded training sample without the held-out part, and the share of label 1 outside that part."""
+    known = table(spark, tables_dir, "labels").where(labelled.remainder("doc_id", parts) != held)
+    share = known.agg(F.avg(F.col(label))).first()[0]
+    return labelled.sample(docs, known, label, LABELLED_PER_CLASS), share
+
+
+def quality_model(spark: SparkSession, tables_dir: str) -> quality.Network:
+    return quality.fit(*_taught(spark, table(spark, tables_dir, "documents"), tables_dir, "quality", 4, 2))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a quarter of the ids is held out from learning."""
+    network = quality_model(spark, tables_dir)
+    scored = table(spark, tables_dir, "documents").select("doc_id", (labelled.remainder("doc_id", 4) == 2).alias("held_out"), quality.score(F.col("text"), network).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the ids is held out from learning."""
+    docs = table(spark, tables_dir, "documents")
+    sample, share = _taught(spark, docs, tables_dir, "toxic", 5, 0)
+    model = toxicity.fit(sample, toxic_share=share)
+    scored = docs.select("doc_id", (labelled.remainder("doc_id", 5) == 0).alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = webpages.extract(table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents closest to each benchmark passage by BM25."""
+    return search.top_k(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), 10, query_col="item_id")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without strings of 200 bytes that occur again, as a digest."""
+    found = repeats.remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
