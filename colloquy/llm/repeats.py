@@ -25,7 +25,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colloquy.session import fresh_dir
@@ -121,25 +121,33 @@ def cut(text: bytes, spans: Sequence[tuple[int, int]], length: int) -> tuple[byt
 _KEY = ["_hash", "_size"]
 
 
+def _size() -> Column:
+    return F.col("where").bitwiseAND(2**31 - 1).cast("int").alias("_size")
+
+
+def _place() -> Column:
+    return F.shiftright("where", 32).cast("int")
+
+
 def _strings_of_edges(joined: DataFrame, text_col: str, length: int) -> DataFrame:
-    """``value``, key and ``place`` of the strings of phrases at the edges; ``alone`` where the phrase occurs once."""
+    """``value``, text hash and ``where`` of the strings of phrases at the edges; ``alone`` where the phrase occurs once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
-            columns: list[list] = [[], [], [], [], []]
+            columns: list[list] = [[], [], [], []]
             for i, key in enumerate(zip(*(batch[k].to_pylist() for k in _KEY), strict=True)):
                 if key != last:  # copies follow each other; one speaks for all
                     text = batch[text_col][i].as_py().encode("utf-8", "surrogatepass")
                     for span in batch["_edges"][i].as_py():
                         place, value = strings(text, span["first"], span["last"], length)
-                        for column, part in zip(columns, (value.view(np.int64), *(np.full(len(place), k) for k in key), place, np.full(len(place), span["alone"])), strict=True):
+                        for column, part in zip(columns, (value.view(np.int64), np.full(len(place), key[0]), place << 32 | key[1], np.full(len(place), span["alone"])), strict=True):
                             column.append(part)
                 last = key
-            types = (np.int64, np.int64, np.int32, np.int32, bool)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, t), *c]).astype(t)) for c, t in zip(columns, types, strict=True)], names=["value", *_KEY, "place", "alone"])
+            types = (np.int64, np.int64, np.int64, bool)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, t), *c]).astype(t)) for c, t in zip(columns, types, strict=True)], names=["value", "_hash", "where", "alone"])
 
-    return joined.mapInArrow(run, "value long, _hash long, _size int, place int, alone boolean")
+    return joined.mapInArrow(run, "value long, _hash long, where long, alone boolean")
 
 
 def remove_repeats(df: DataFrame, text_col: str = "text", length: int = 200) -> DataFrame:
@@ -150,16 +158,21 @@ def remove_repeats(df: DataFrame, text_col: str = "text", length: int = 200) ->
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             number, first, last, core, whole = phrases([b.as_py() for b in batch["_bytes"]], length)
-            keys = [batch[k].take(pa.array(number)) for k in _KEY]
-            rest = [pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(core.view(np.int64)), pa.array(whole.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(keys + rest, names=[*_KEY, "first", "last", "core", "whole"])
+            where = first << 32 | batch["_size"].to_numpy()[number]
+            whole = whole & ~np.uint64(127) | (last - first).astype(np.uint64)
+            columns = [pa.array(core.view(np.int64)), pa.array(whole.view(np.int64)), batch["_hash"].take(pa.array(number)), pa.array(where)]
+            yield pa.RecordBatch.from_arrays(columns, names=["core", "whole", "_hash", "where"])
 
     # Parsed twice, which costs less than to keep a row for every phrase of the corpus.
     long = texts.where(F.col("_size") >= length).select(*_KEY, F.col(text_col).cast("binary").alias("_bytes"))
-    parsed = long.mapInArrow(parse, "_hash long, _size int, first int, last int, core long, whole long")
+    # Packed for the exchange: ``where`` is the first string's place and the text's size,
+    # the low bits of ``whole`` say how many more strings the phrase has.
+    parsed = long.mapInArrow(parse, "core long, whole long, _hash long, where long")
     classes = parsed.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
     # Copies of a text have the same phrases: one row each, with how many there were.
-    shared = parsed.join(classes, "core").groupBy("core", "whole", *_KEY, "first", "last").agg(F.count("*").alias("n"))
+    shared = parsed.join(classes, "core").groupBy("core", "whole", "_hash", "where").agg(F.count("*").alias("n"))
+    more = F.col("whole").bitwiseAND(127).cast("int")
+    shared = shared.select("core", "whole", "_hash", _size(), _place().alias("first"), (_place() + more).alias("last"), "n")
     shared = _stored(shared, "phrases")
     dictionary = shared.groupBy("core", "whole").agg(F.sum("n").alias("n"), F.min(F.struct(*_KEY, "first", "last")).alias("one"))
     dictionary = _stored(dictionary, "dictionary")
@@ -169,7 +182,7 @@ def remove_repeats(df: DataFrame, text_col: str = "text", length: int = 200) ->
 
     compared = _strings_of_edges(texts.join(edges, _KEY), text_col, length)
     twice = compared.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
-    single = compared.where("alone").join(twice, "value", "left_semi").select(*_KEY, F.col("place").alias("first"), F.col("place").alias("last"))
+    single = compared.where("alone").join(twice, "value", "left_semi").select("_hash", _size(), _place().alias("first"), _place().alias("last"))
     again = dictionary.where("n > 1").select("core", "whole")
     spans = shared.join(again, ["core", "whole"], "left_semi").select(*_KEY, "first", "last").unionByName(single)
     spans = spans.groupBy(*_KEY).agg(F.collect_list(F.struct("first", "last")).alias("_spans"))  # bounded by the text's size
