@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colloquy.llm import fingerprints, labelled, pieces, quality, repeats, search, shards, simhash, toxicity, webpages
+from colloquy.llm import fingerprints, labelled, mixing, pieces, quality, repeats, search, shards, simhash, toxicity, webpages
 from colloquy.session import prepare
 from colloquy.sources.tables import table_path
 
@@ -98,3 +98,61 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document without strings of 200 bytes that occur again, as a digest."""
     found = repeats.remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+# Shares of the training mix by language, and labelled documents that teach telling them apart.
+LANGUAGE_TARGETS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
+LABELLED_FOR_LANGUAGE = 4000
+
+
+def _languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``text`` and ``domain`` (its language) of a bounded sample of the reviewed documents."""
+    ids = table(spark, tables_dir, "labels").where("doc_id is not null").select(F.col("doc_id").alias("_labelled")).distinct()
+    ids = ids.orderBy(F.xxhash64("_labelled")).limit(LABELLED_FOR_LANGUAGE)
+    docs = table(spark, tables_dir, "documents")
+    return docs.join(F.broadcast(ids), F.col("doc_id") == F.col("_labelled")).select("text", F.col("lang").alias("domain"))
+
+
+def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate of every document in a mix with target shares of languages."""
+    found = mixing.mixing_rates(table(spark, tables_dir, "documents"), _languages(spark, tables_dir), LANGUAGE_TARGETS)
+    return found.select("doc_id", "n_tokens", *[F.col("shares")[d].alias(f"share_{d}") for d in LANGUAGE_TARGETS], "rate", "copies")
+
+
+# Stages of the corpus pipeline. Each takes the documents that the one before kept.
+
+
+def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that the quality classifier accepts."""
+    scored = docs.withColumn("_score", quality.score(F.col("text"), quality_model(spark, tables_dir)))
+    return scored.where("_score >= 0.7").drop("_score")
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    prepare(spark)
+    return simhash.drop_near_duplicates(docs)
+
+
+def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents without passages of 200 bytes that occur again, and their new lengths.
+
+    A character of which only a part is left is replaced by U+FFFD. Documents
+    without any text left stay, empty.
+    """
+    prepare(spark)
+    found = repeats.remove_repeats(docs)
+    return found.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+
+
+def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents of rare languages repeated until the languages have their target shares."""
+    return mixing.mix(docs, _languages(spark, tables_dir), LANGUAGE_TARGETS)
+
+
+def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents with their token ids and the text that these decode to."""
+    prepare(spark)
+    model = tokenizer_model()
+    coded = docs.withColumn("ids", pieces.encode(F.col("text"), model))
+    return coded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), pieces.decode(F.col("ids"), model).alias("text"))
