@@ -12,8 +12,17 @@ from colloquy.session import prepare
 from colloquy.sources.tables import table_path
 
 
+# Rows handed to Python at once: documents can be long, and workers share an executor's memory.
+BATCH_ROWS = 1000
+
+
+def session(spark: SparkSession) -> SparkSession:
+    prepare(spark).conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return spark
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return prepare(spark).read.parquet(table_path(tables_dir, name))
+    return session(spark).read.parquet(table_path(tables_dir, name))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +139,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    prepare(spark)
+    session(spark)
     return simhash.drop_near_duplicates(docs)
 
 
@@ -140,7 +149,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: s
     A character of which only a part is left is replaced by U+FFFD. Documents
     without any text left stay, empty.
     """
-    prepare(spark)
+    session(spark)
     found = repeats.remove_repeats(docs)
     return found.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
@@ -152,7 +161,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with their token ids and the text that these decode to."""
-    prepare(spark)
+    session(spark)
     model = tokenizer_model()
     coded = docs.withColumn("ids", pieces.encode(F.col("text"), model))
     return coded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), pieces.decode(F.col("ids"), model).alias("text"))

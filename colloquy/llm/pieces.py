@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 MARK = "▁"
-# Words kept in one task's table before it starts afresh (about 100 MB).
-TABLE_WORDS = 400_000
+# Words kept in one task's table before it starts afresh (about 40 MB).
+TABLE_WORDS = 150_000
 # Characters segmented together, which bounds a task's word lists.
 GROUP_CHARS = 1 << 20
 
@@ -83,7 +83,9 @@ def encode(text: Column, model: bytes) -> Column:
         for texts in batches:
             coded = [ids for group in _groups(texts) for ids in table.encode(group)]
             ends = np.cumsum([0, *(len(ids) // 4 for ids in coded)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), np.int32)))
+            ids = pa.array(np.frombuffer(b"".join(coded), np.int32))
+            del coded
+            yield pa.ListArray.from_arrays(pa.array(ends), ids)
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     # Not repeated by the optimizer when several columns derive from the ids.
