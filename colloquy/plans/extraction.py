@@ -170,6 +170,8 @@ def extract_snapshot(
     exports = _exports(spark, tables_dir, run_id)
     parsed = x.parse_post_lines(exports)
     communities = x.project_communities(exports, names)
+    # Lines that can't be parsed name no community, so the choice of names can't drop them.
+    unparsed = parsed.where(~F.col("parse_ok"))
     if names is not None:
         chosen = communities.select(F.concat(F.lit("t5_"), F.col("subreddit_id")).alias("_sid"))
         parsed = parsed.join(chosen, F.col("p.subreddit_id") == F.col("_sid"), "left_semi")
@@ -180,7 +182,8 @@ def extract_snapshot(
     # One row per community of the run: read by the audit write and three filters.
     audit = _run_counts(selection, lines, flat).transform(materialize)
     formats.write_files(audit, f"{root}/audit", "json", "overwrite")
-    formats.write_files(x.rejected_posts(parsed), f"{root}/quarantine", "json", "overwrite")
+    rejected = x.rejected_posts(parsed.where("parse_ok")).unionByName(x.rejected_posts(unparsed))
+    formats.write_files(rejected, f"{root}/quarantine", "json", "overwrite")
 
     aborted = audit.where(F.col("aborted")).select("run_id", F.col("subreddit_id").alias("_sid"))
     posts = x.accepted_posts(lines)

@@ -111,7 +111,7 @@ def catch_up_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _community_filter(df: DataFrame, community_ids: Sequence[str] | None) -> DataFrame:
-    if not community_ids:
+    if community_ids is None:
         return df
     raw = [c[3:] if c.startswith("t5_") else c for c in community_ids]
     # Both id forms as one IN list, which the Parquet scan can push down.
@@ -233,9 +233,9 @@ WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.id = t.id AND c.subreddit_id = t.subre
 
 
 def _refresh_sql() -> str:
-    from colloquy.plans.scoring import SCORE_SQL_TEMPLATE
+    from colloquy.plans.scoring import score_sql
 
-    score = SCORE_SQL_TEMPLATE.format(start="2024-03-01", end="2024-03-31", weeks=4)
+    score = score_sql(start="2024-03-01", end="2024-03-31", weeks=4)
     return f"""
 WITH post_table AS ({CATCH_UP_POSTS_SQL}),
 comment_table AS ({CATCH_UP_COMMENTS_SQL})

@@ -188,3 +188,12 @@ def test_jobs_match_sql(spark, medium, job, sql):
 @pytest.mark.parametrize("job,sql", SQL_CASES[:4], ids=[j.__name__ for j, _ in SQL_CASES[:4]])
 def test_jobs_match_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_as_sql(job(spark, odd), sql, odd)
+
+
+def test_text_after_the_object_makes_a_line_unparseable(spark):
+    """Made-up lines: one object, text after it, two objects, two in a list, a broken pair of brackets."""
+    from colloquy.functions import json as J
+
+    lines = ['{"id": "a"}', '{"id": "a"} xyz', '{"id": "a"}{"id": "b"}', '{"id": "a"}, {"id": "b"}', '{"id": "a"}] , [', "[1]", None]
+    rows = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    assert [r["i"] for r in rows.where(J.is_object(rows["line"])).collect()] == [0]

@@ -148,3 +148,16 @@ SQL_CASES = [
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[j.__name__ for j, _ in SQL_CASES])
 def test_jobs_match_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_as_sql(job(spark, odd), sql, odd)
+
+
+def test_landing_keeps_microseconds(spark, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+
+    from colloquy.sources import landing
+
+    schema = StructType([StructField("subreddit_id", StringType()), StructField("run_id", StringType()), StructField("landed_at", TimestampType())])
+    at = dt.datetime(2024, 3, 1, 7, 0, 0, 123456)
+    landing.land(spark.createDataFrame([("t5_a", "", at)], schema), str(tmp_path / "landed"))
+    assert [r["landed_at"] for r in landing.read_landed(spark, str(tmp_path / "landed"), schema).collect()] == [at]
