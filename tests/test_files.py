@@ -159,5 +159,5 @@ def test_landing_keeps_microseconds(spark, tmp_path):
 
     schema = StructType([StructField("subreddit_id", StringType()), StructField("run_id", StringType()), StructField("landed_at", TimestampType())])
     at = dt.datetime(2024, 3, 1, 7, 0, 0, 123456)
-    landing.land(spark.createDataFrame([("t5_a", "", at)], schema), str(tmp_path / "landed"))
+    landing.land(spark.createDataFrame([("t5_a", "20240301T06:00:00", at)], schema), str(tmp_path / "landed"))
     assert [r["landed_at"] for r in landing.read_landed(spark, str(tmp_path / "landed"), schema).collect()] == [at]
