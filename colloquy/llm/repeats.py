@@ -118,11 +118,11 @@ def cut(text: bytes, spans: Sequence[tuple[int, int]], length: int) -> tuple[byt
     return kept, int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
 
 
-_KEY = ["_hash", "_size"]
+_KEY = ["_text_hash", "_text_size"]
 
 
-def _size() -> Column:
-    return F.col("where").bitwiseAND(2**31 - 1).cast("int").alias("_size")
+def _text_size() -> Column:
+    return F.col("where").bitwiseAND(2**31 - 1).cast("int").alias("_text_size")
 
 
 def _place() -> Column:
@@ -145,34 +145,34 @@ def _strings_of_edges(joined: DataFrame, text_col: str, length: int) -> DataFram
                             column.append(part)
                 last = key
             types = (np.int64, np.int64, np.int64, bool)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, t), *c]).astype(t)) for c, t in zip(columns, types, strict=True)], names=["value", "_hash", "where", "alone"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, t), *c]).astype(t)) for c, t in zip(columns, types, strict=True)], names=["value", "_text_hash", "where", "alone"])
 
-    return joined.mapInArrow(run, "value long, _hash long, where long, alone boolean")
+    return joined.mapInArrow(run, "value long, _text_hash long, where long, alone boolean")
 
 
 def remove_repeats(df: DataFrame, text_col: str = "text", length: int = 200) -> DataFrame:
     """``df`` with kept (the bytes that stay), n_bytes, n_removed and n_spans (runs removed) of every text."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = df.withColumns({text_col: text, "_hash": F.xxhash64(text), "_size": F.coalesce(F.octet_length(text), F.lit(0))})
+    texts = df.withColumns({text_col: text, "_text_hash": F.xxhash64(text), "_text_size": F.coalesce(F.octet_length(text), F.lit(0))})
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             number, first, last, core, whole = phrases([b.as_py() for b in batch["_bytes"]], length)
-            where = first << 32 | batch["_size"].to_numpy()[number]
+            where = first << 32 | batch["_text_size"].to_numpy()[number]
             whole = whole & ~np.uint64(127) | (last - first).astype(np.uint64)
-            columns = [pa.array(core.view(np.int64)), pa.array(whole.view(np.int64)), batch["_hash"].take(pa.array(number)), pa.array(where)]
-            yield pa.RecordBatch.from_arrays(columns, names=["core", "whole", "_hash", "where"])
+            columns = [pa.array(core.view(np.int64)), pa.array(whole.view(np.int64)), batch["_text_hash"].take(pa.array(number)), pa.array(where)]
+            yield pa.RecordBatch.from_arrays(columns, names=["core", "whole", "_text_hash", "where"])
 
     # Parsed twice, which costs less than to keep a row for every phrase of the corpus.
-    long = texts.where(F.col("_size") >= length).select(*_KEY, F.col(text_col).cast("binary").alias("_bytes"))
+    long = texts.where(F.col("_text_size") >= length).select(*_KEY, F.col(text_col).cast("binary").alias("_bytes"))
     # Packed for the exchange: ``where`` is the first string's place and the text's size,
     # the low bits of ``whole`` say how many more strings the phrase has.
-    parsed = long.mapInArrow(parse, "core long, whole long, _hash long, where long")
+    parsed = long.mapInArrow(parse, "core long, whole long, _text_hash long, where long")
     classes = parsed.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
     # Copies of a text have the same phrases: one row each, with how many there were.
-    shared = parsed.join(classes, "core").groupBy("core", "whole", "_hash", "where").agg(F.count("*").alias("n"))
+    shared = parsed.join(classes, "core").groupBy("core", "whole", "_text_hash", "where").agg(F.count("*").alias("n"))
     more = F.col("whole").bitwiseAND(127).cast("int")
-    shared = shared.select("core", "whole", "_hash", _size(), _place().alias("first"), (_place() + more).alias("last"), "n")
+    shared = shared.select("core", "whole", "_text_hash", _text_size(), _place().alias("first"), (_place() + more).alias("last"), "n")
     shared = _stored(shared, "phrases")
     dictionary = shared.groupBy("core", "whole").agg(F.sum("n").alias("n"), F.min(F.struct(*_KEY, "first", "last")).alias("one"))
     dictionary = _stored(dictionary, "dictionary")
@@ -182,7 +182,7 @@ def remove_repeats(df: DataFrame, text_col: str = "text", length: int = 200) ->
 
     compared = _strings_of_edges(texts.join(edges, _KEY), text_col, length)
     twice = compared.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
-    single = compared.where("alone").join(twice, "value", "left_semi").select("_hash", _size(), _place().alias("first"), _place().alias("last"))
+    single = compared.where("alone").join(twice, "value", "left_semi").select("_text_hash", _text_size(), _place().alias("first"), _place().alias("last"))
     again = dictionary.where("n > 1").select("core", "whole")
     spans = shared.join(again, ["core", "whole"], "left_semi").select(*_KEY, "first", "last").unionByName(single)
     spans = spans.groupBy(*_KEY).agg(F.collect_list(F.struct("first", "last")).alias("_spans"))  # bounded by the text's size
@@ -197,7 +197,7 @@ def remove_repeats(df: DataFrame, text_col: str = "text", length: int = 200) ->
     keep.__annotations__ = dict.fromkeys(("text", "spans", "return"), pa.Array)
     result = F.arrow_udf(keep, "kept binary, n_removed long, n_spans long").asNondeterministic()
     found = texts.join(spans, _KEY, "left").withColumn("_cut", result(text_col, "_spans"))
-    return found.select(*df.columns, F.col("_size").cast("long").alias("n_bytes"), "_cut.*")
+    return found.select(*df.columns, F.col("_text_size").cast("long").alias("n_bytes"), "_cut.*")
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:

@@ -46,6 +46,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # Elements within a line; all others begin and end a block.
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup td th time tt u var wbr".split())
 _SPACED = frozenset(("br", "td", "th"))
+# Elements that can hold a whole article.
+_HOLDERS = frozenset("html body main article section div td center".split())
 _LEFT_OUT = frozenset("nav footer aside form button dialog menu".split())
 # Parts of class names, ids and roles of what isn't the article.
 _OTHER = frozenset(
@@ -131,7 +133,8 @@ def infer(pages: Sequence[str]) -> Wrapper:
         for around, text in _texts(page):
             if text.strip() and _plain(text) not in fixed:
                 for i in range(len(around) + 1):
-                    held["/".join(around[:i])] += len(text)
+                    if not i or around[i - 1].partition(".")[0] in _HOLDERS:
+                        held["/".join(around[:i])] += len(text)
     inner = max((k for k, v in held.items() if v >= HELD * held[""]), key=lambda k: (len(k.split("/")), k), default="")
     expression = "".join((p.name if p.text is None else html.escape(p.text)) + "?" * p.optional for p in wrapper)
     return Wrapper(expression, inner, fixed)
