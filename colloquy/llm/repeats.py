@@ -183,8 +183,9 @@ def remove_repeats(df: DataFrame, text_col: str = "text", length: int = 200) ->
     compared = _strings_of_edges(texts.join(edges, _KEY), text_col, length)
     twice = compared.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
     single = compared.where("alone").join(twice, "value", "left_semi").select("_text_hash", _text_size(), _place().alias("first"), _place().alias("last"))
-    again = dictionary.where("n > 1").select("core", "whole")
-    spans = shared.join(again, ["core", "whole"], "left_semi").select(*_KEY, "first", "last").unionByName(single)
+    phrase = F.xxhash64("core", "whole").alias("phrase")  # one column to exchange instead of two
+    again = dictionary.where("n > 1").select(phrase)
+    spans = shared.select(phrase, *_KEY, "first", "last").join(again, "phrase", "left_semi").select(*_KEY, "first", "last").unionByName(single)
     spans = spans.groupBy(*_KEY).agg(F.collect_list(F.struct("first", "last")).alias("_spans"))  # bounded by the text's size
 
     def keep(text: pa.Array, spans: pa.Array) -> pa.Array:
