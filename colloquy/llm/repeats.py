@@ -11,8 +11,9 @@ on the input. The method is prefix-free parsing, with two changes for a cluster:
   ``length`` bytes. So the order is not built by sorting: phrases that follow
   alike from their trigger fall into one class of the dictionary by hash, and
   classes with a single phrase, nearly all of the corpus, end there. A class whose
-  phrases are all the same is repeated as a whole. Only for the rest, the edges
-  of repeated passages, are single strings compared.
+  phrases are all the same is repeated as a whole. The rest, the edges of repeated
+  passages, is cut again into shorter phrases, and only where these still share a
+  class are single strings compared.
 
 Texts are known by their hash and size, so copies are handled once and ids may be
 null or repeated. A null text counts as empty; texts shorter than ``length`` stay.
@@ -30,8 +31,9 @@ from pyspark.sql import functions as F
 
 from colloquy.session import fresh_dir
 
-# Bytes of a trigger, and how many trigger places a string can have.
-_GRAM, _PLACES = 16, 100
+# Bytes of a trigger, and how many trigger places a string can have: in the corpus, and
+# in the edges of repeated passages. With one place every string is a phrase.
+_GRAM, _PLACES, _EDGE_PLACES = 16, 128, 12
 # Strings looked at together.
 _BLOCK = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
@@ -77,7 +79,7 @@ def _join(held: list[bytes], number: list[int], first: list[int], length: int) -
     return np.frombuffer(b"".join(held), np.uint8), np.repeat(number, strings), np.repeat(first, strings) + inner, np.repeat(np.cumsum(sizes) - sizes, strings) + inner
 
 
-def phrases(texts: Sequence[bytes], length: int) -> tuple[np.ndarray, ...]:
+def phrases(texts: Sequence[bytes], length: int, places: int = _PLACES) -> tuple[np.ndarray, ...]:
     """Of each phrase: text number, first and last string, hash of what follows its trigger, hash of all its bytes."""
     found = [[np.zeros(0, t)] for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64)]
     for data, number, place, at in _groups(texts, length):
@@ -85,8 +87,8 @@ def phrases(texts: Sequence[bytes], length: int) -> tuple[np.ndarray, ...]:
         grams = np.arange(len(data) - _GRAM + 1)
         least = (hashes.of(grams, grams + _GRAM) & ~_LOW) | grams.astype(np.uint64)
         width = 1
-        while width < _PLACES:  # the least of ever wider stretches, up to _PLACES
-            step = min(width, _PLACES - width)
+        while width < places:  # the least of ever wider stretches, up to places
+            step = min(width, places - width)
             least = np.minimum(least[:-step], least[step:])
             width += step
         trigger = (least[at] & _LOW).astype(np.int64)
@@ -94,19 +96,13 @@ def phrases(texts: Sequence[bytes], length: int) -> tuple[np.ndarray, ...]:
         new[1:] = (trigger[1:] != trigger[:-1]) | (np.diff(at) != 1)
         begin = np.flatnonzero(new)
         end = np.append(begin[1:], len(at)) - 1
-        core = hashes.of(trigger[begin], trigger[begin] + length - _PLACES + 1)
+        core = hashes.of(trigger[begin], trigger[begin] + length - places + 1)
         whole = hashes.of(at[begin], at[end] + length) ^ ((trigger[begin] - at[begin]).astype(np.uint64) << np.uint64(32))
         for column, value in zip(found, (number[begin], place[begin], place[end], core, whole), strict=True):
             column.append(value)
     return tuple(np.concatenate(c) for c in found)
 
 
-def strings(text: bytes, first: int, last: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the strings that start from ``first`` to ``last``."""
-    at = np.arange(last - first + 1)
-    return at + first, _Hashes(np.frombuffer(text[first : last + length], np.uint8)).of(at, at + length)
-
-
 def cut(text: bytes, spans: Sequence[tuple[int, int]], length: int) -> tuple[bytes, int, int]:
     """What stays of ``text`` without the strings that start within ``spans``; bytes and runs removed."""
     change = np.zeros(len(text) + 1, np.int32)
@@ -129,25 +125,31 @@ def _place() -> Column:
     return F.shiftright("where", 32).cast("int")
 
 
-def _strings_of_edges(joined: DataFrame, text_col: str, length: int) -> DataFrame:
-    """``value``, text hash and ``where`` of the strings of phrases at the edges; ``alone`` where the phrase occurs once."""
+def _shared_parts(texts: DataFrame, edges: DataFrame, text_col: str, length: int, places: int) -> DataFrame:
+    """The parts of ``edges`` (text, first and last string, ``alone``) that share a class of shorter phrases."""
+    spans = edges.groupBy(*_KEY).agg(F.collect_list(F.struct("first", "last", "alone")).alias("_edges"))  # bounded by the text's size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
-            columns: list[list] = [[], [], [], []]
+            parts, known = [], []
             for i, key in enumerate(zip(*(batch[k].to_pylist() for k in _KEY), strict=True)):
-                if key != last:  # copies follow each other; one speaks for all
+                if key != last:  # copies mostly follow each other; one speaks for all
                     text = batch[text_col][i].as_py().encode("utf-8", "surrogatepass")
                     for span in batch["_edges"][i].as_py():
-                        place, value = strings(text, span["first"], span["last"], length)
-                        for column, part in zip(columns, (value.view(np.int64), np.full(len(place), key[0]), place << 32 | key[1], np.full(len(place), span["alone"])), strict=True):
-                            column.append(part)
+                        parts.append(text[span["first"] : span["last"] + length])
+                        known.append((key[0], span["first"] << 32 | key[1], span["alone"]))
                 last = key
-            types = (np.int64, np.int64, np.int64, bool)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, t), *c]).astype(t)) for c, t in zip(columns, types, strict=True)], names=["value", "_text_hash", "where", "alone"])
+            number, first, end, core, _ = phrases(parts, length, places)
+            text_hash, where, alone = (np.array([k[j] for k in known], np.int64)[number] for j in range(3))
+            columns = core.view(np.int64), text_hash, where + (first << 32), (end - first) << 1 | alone
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["core", "_text_hash", "where", "rest"])
 
-    return joined.mapInArrow(run, "value long, _text_hash long, where long, alone boolean")
+    # The low bit of ``rest`` says whether the phrase is alone, the others how many more strings it has.
+    parts = texts.join(spans, _KEY).mapInArrow(run, "core long, _text_hash long, where long, rest long")
+    twice = parts.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    last = _place() + F.shiftright("rest", 1).cast("int")
+    return parts.join(twice, "core", "left_semi").select("_text_hash", _text_size(), _place().alias("first"), last.alias("last"), (F.col("rest").bitwiseAND(1) == 1).alias("alone"))
 
 
 def remove_repeats(df: DataFrame, text_col: str = "text", length: int = 200) -> DataFrame:
@@ -178,11 +180,8 @@ def remove_repeats(df: DataFrame, text_col: str = "text", length: int = 200) ->
     dictionary = _stored(dictionary, "dictionary")
     several = dictionary.groupBy("core").agg(F.count("*").alias("phrases")).where("phrases > 1").select("core")
     edges = dictionary.join(several, "core", "left_semi").select("one.*", (F.col("n") == 1).alias("alone"))
-    edges = edges.groupBy(*_KEY).agg(F.collect_list(F.struct("first", "last", "alone")).alias("_edges"))
-
-    compared = _strings_of_edges(texts.join(edges, _KEY), text_col, length)
-    twice = compared.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
-    single = compared.where("alone").join(twice, "value", "left_semi").select("_text_hash", _text_size(), _place().alias("first"), _place().alias("last"))
+    edges = _shared_parts(texts, edges, text_col, length, _EDGE_PLACES)
+    single = _shared_parts(texts, edges, text_col, length, 1).where("alone").drop("alone")
     phrase = F.xxhash64("core", "whole").alias("phrase")  # one column to exchange instead of two
     again = dictionary.where("n > 1").select(phrase)
     spans = shared.select(phrase, *_KEY, "first", "last").join(again, "phrase", "left_semi").select(*_KEY, "first", "last").unionByName(single)
