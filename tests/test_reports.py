@@ -97,31 +97,23 @@ def _pagerank(edge_list, d=0.85):
     return pr
 
 
-SPLITS = ["local", "distributed", "mixed"]
+def _hot(spark):
+    """Invented replies: one author whom all answer, a chain, a pair of its own and a second community."""
+    rows = [("t5_a", f"u{i:03}", "hot", 1 + i % 3) for i in range(300)]
+    rows += [("t5_a", f"u{i:03}", f"u{i + 1:03}", 2) for i in range(40)] + [("t5_a", "hot", "u007", 5), ("t5_a", "x", "y", 1), ("t5_b", "x", "y", 1)]
+    rows += [("t5_b", f"v{i:02}", f"v{i + 1:02}", 1) for i in range(12)]
+    return spark.createDataFrame(rows, "subreddit_id string, src string, dst string, replies long")
 
 
-def _limit(counts, split, local_limit):
-    """A size bound that solves every community in one task, none, or the smaller half."""
-    sizes = sorted(counts.values())
-    limit = {"local": local_limit, "distributed": 0, "mixed": sizes[len(sizes) // 2]}[split]
-    assert split != "mixed" or 0 < limit < sizes[-1]
-    return limit
+@pytest.fixture(params=["landed", "hot author"])
+def reply_edges(request, spark, medium):
+    return (_edges(spark, medium) if request.param == "landed" else _hot(spark)).checkpoint(eager=True)
 
 
-def _edge_counts(edges):
-    return {r[0]: r[1] for r in edges.groupBy("subreddit_id").count().collect()}
-
-
-def _node_counts(edges):
-    return {r[0]: r[1] for r in g.nodes_of(edges).groupBy("subreddit_id").count().collect()}
-
-
-@pytest.mark.parametrize("split", SPLITS)
-def test_pagerank_matches_power_iteration(spark, medium, split):
-    edges = _edges(spark, medium).checkpoint(eager=True)
-    local_edge_limit = _limit(_edge_counts(edges), split, g.LOCAL_EDGE_LIMIT)
+def test_pagerank_matches_power_iteration(reply_edges):
+    edges = reply_edges
     got = defaultdict(dict)
-    for r in g.pagerank(edges, local_edge_limit=local_edge_limit).collect():
+    for r in g.pagerank(edges).collect():
         got[r["subreddit_id"]][r["author"]] = r["pr"]
     for sid, edge_list in _by_community(edges).items():
         want = _pagerank(edge_list)
@@ -152,10 +144,14 @@ def _label_propagation(edge_list, rounds):
     return label
 
 
-@pytest.mark.parametrize("split", SPLITS)
-def test_label_propagation_matches_simulation(spark, medium, split):
-    edges = _edges(spark, medium).checkpoint(eager=True)
-    out = g.label_propagation(edges, 10, local_edge_limit=_limit(_edge_counts(edges), split, g.LOCAL_EDGE_LIMIT)).collect()
+def test_pagerank_that_does_not_settle_fails(spark):
+    with pytest.raises(RuntimeError, match="still changes"):
+        g.pagerank(_hot(spark), tolerance=1e-12, max_rounds=10)
+
+
+def test_label_propagation_matches_simulation(reply_edges):
+    edges = reply_edges
+    out = g.label_propagation(edges, 10).collect()
     got = defaultdict(dict)
     sizes = defaultdict(dict)
     for r in out:
@@ -170,16 +166,40 @@ def test_label_propagation_matches_simulation(spark, medium, split):
         assert sizes[sid] == {v: counts[lab] for v, lab in want.items()}
 
 
-@pytest.mark.parametrize("split", ["distributed", "mixed"])
-def test_closeness_is_the_same_solved_locally_or_over_the_cluster(spark, medium, split):
-    edges = _edges(spark, medium).checkpoint(eager=True)
-    limit = _limit(_node_counts(edges), split, g.LOCAL_NODE_LIMIT)
-    local = {(r[0], r[1]): (r[2], r[3]) for r in g.closeness(edges).collect()}
-    split_run = {(r[0], r[1]): (r[2], r[3]) for r in g.closeness(edges, local_node_limit=limit).collect()}
-    assert set(split_run) == set(local)
-    for k, (score, reached) in local.items():
-        assert split_run[k][1] == reached
-        assert split_run[k][0] == pytest.approx(score, rel=1e-12)
+def _closeness(edge_list, hops):
+    adj = defaultdict(set)
+    for u, v, _ in edge_list:
+        adj[u].add(v)
+        adj[v].add(u)
+    found = {}
+    for s in adj:
+        seen, level, score = {s}, {s}, 0.0
+        for k in range(1, hops + 1):
+            level = set().union(*(adj[v] for v in level)) - seen
+            seen |= level
+            score += len(level) / k
+        found[s] = (score / (len(adj) - 1), len(seen) - 1)
+    return found
+
+
+@pytest.mark.parametrize("hops", [1, 3])
+def test_closeness_matches_breadth_first_search(reply_edges, hops):
+    got = defaultdict(dict)
+    for r in g.closeness(reply_edges, hops).collect():
+        got[r["subreddit_id"]][r["author"]] = (r["closeness"], r["reached"])
+    for sid, edge_list in _by_community(reply_edges).items():
+        want = _closeness(edge_list, hops)
+        assert set(got[sid]) == set(want)
+        for v, (score, reached) in want.items():
+            assert got[sid][v][1] == reached
+            assert got[sid][v][0] == pytest.approx(score, rel=1e-12)
+
+
+def test_closeness_counts_authors_beyond_one_bitmap(spark):
+    # Invented replies of 40,000 authors to one: more than one bitmap holds.
+    edges = spark.range(40_000).selectExpr("'t5_a' AS subreddit_id", "concat('u', id) AS src", "'hot' AS dst", "1L AS replies")
+    rows = g.closeness(edges, 1).groupBy("reached").count().collect()
+    assert {r["reached"]: r["count"] for r in rows} == {1: 40_000, 40_000: 1}
 
 
 def _betweenness(edge_list):
@@ -211,12 +231,10 @@ def _betweenness(edge_list):
     return {v: b / 2 for v, b in bc.items()}
 
 
-@pytest.mark.parametrize("split", SPLITS)
-def test_betweenness_is_exact_when_every_node_is_a_pivot(spark, small, split):
+def test_betweenness_is_exact_when_every_node_is_a_pivot(spark, small):
     edges = _edges(spark, small).checkpoint(eager=True)
-    limit = _limit(_edge_counts(edges), split, g.LOCAL_EDGE_LIMIT)
     got = defaultdict(dict)
-    for r in g.betweenness(edges, pivots=100_000, local_edge_limit=limit).collect():
+    for r in g.betweenness(edges, pivots=100_000).collect():
         got[r["subreddit_id"]][r["author"]] = r["betweenness"]
     for sid, edge_list in _by_community(edges).items():
         want = _betweenness(edge_list)
@@ -225,15 +243,6 @@ def test_betweenness_is_exact_when_every_node_is_a_pivot(spark, small, split):
             assert got[sid][v] == pytest.approx(b, abs=1e-9)
 
 
-def test_betweenness_pivots_are_the_same_solved_locally_or_over_the_cluster(spark, medium):
-    edges = _edges(spark, medium).checkpoint(eager=True)
-    local = {(r[0], r[1]): r[2] for r in g.betweenness(edges, pivots=8).collect()}
-    spread = {(r[0], r[1]): r[2] for r in g.betweenness(edges, pivots=8, local_edge_limit=0).collect()}
-    assert set(spread) == set(local)
-    for k, b in local.items():
-        assert spread[k] == pytest.approx(b, rel=1e-9, abs=1e-9)
-
-
 def test_distinct_author_estimates_within_five_percent(spark, medium):
     pulls = spark.read.parquet(f"{medium}/comment_pulls.parquet")
     est = {(r[0], r[1]): r[2] for r in sk.approx_distinct_authors(pulls).collect()}
