@@ -197,3 +197,28 @@ def test_text_after_the_object_makes_a_line_unparseable(spark):
     lines = ['{"id": "a"}', '{"id": "a"} xyz', '{"id": "a"}{"id": "b"}', '{"id": "a"}, {"id": "b"}', '{"id": "a"}] , [', "[1]", None]
     rows = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
     assert [r["i"] for r in rows.where(J.is_object(rows["line"])).collect()] == [0]
+
+
+def _exported(spark, *lines):
+    return spark.createDataFrame([(i, RUN, "a", "post", line) for i, line in enumerate(lines)], "line_no long, run_id string, requested_name string, kind string, line string")
+
+
+def test_a_thread_of_2000_levels_is_kept_whole(spark):
+    # Invented thread in which every comment answers the one before.
+    line = json.dumps(_post("deep", END, ["HERE"]))
+    for i in range(2000):
+        line = line.replace('"HERE"', json.dumps(_comment(f"c{i}", "t3_deep", i, ["HERE"], drop=["body"])))
+    parsed = x.parse_post_lines(_exported(spark, line.replace('"HERE"', "")))
+    assert [(r["parse_ok"], r["p"]["id"]) for r in parsed.collect()] == [(True, "deep")]
+    flat = x.flatten_comments(parsed).select("level", "cm.depth", "cm.id").collect()
+    assert sorted((r["level"], r["depth"], r["id"]) for r in flat) == [(i, i, f"c{i}") for i in range(2000)]
+
+
+def test_lines_are_valid_only_with_all_their_comments(spark):
+    # Invented lines: brackets and keys inside strings, then faults inside or between comments.
+    good = ['{"id":"a","comments":[{"id":"x]}\\"{","replies":[]},{"id":"y","replies":[{"id":"z"}]}]}', '{"id":"b","x":{"comments":[{"id":"no"}]},"comments":null}', '{"id":"c","comments":[ ]}']
+    bad = ['{"id":"a","comments":[{"id":}]}', '{"id":"a","comments":[{"id":"x"}{"id":"y"}]}', '{"id":"a","comments":[{"id":"x"]}}', '{"id":"a","comments":[{"id":"x"}]} {}', '{"id":"a","comments":[{"id":"x"}', "", None]
+    parsed = x.parse_post_lines(_exported(spark, *good, *bad))
+    assert [r["line_no"] for r in parsed.where("parse_ok").orderBy("line_no").collect()] == [0, 1, 2]
+    flat = x.flatten_comments(parsed).select("post_id", "level", "cm.id").collect()
+    assert sorted((r["post_id"], r["level"], r["id"]) for r in flat) == [("a", 0, 'x]}"{'), ("a", 0, "y"), ("a", 1, "z")]
