@@ -158,17 +158,23 @@ def fold_newer(current: DataFrame, batch: DataFrame, keys: Sequence[str], conver
     ``current`` holds final rows plus ``run_col`` (NULL for rows that predate
     every landed run). Per key the row of the greatest run wins, so a late
     batch holding an older run never overwrites a newer row, whatever order
-    the batches arrive in. Only the batch is de-duplicated and checked; the
-    table is read for its keys and runs, and then once more to keep the rows
-    the batch does not replace.
+    the batches arrive in. A row that differs from the held one of the same run
+    fails the job, as two different rows of one key in a batch do. The table is
+    read for its keys, runs and a hash of each row, and then once more to keep
+    the rows the batch does not replace.
     """
     keys = list(keys)
     newest = latest_by_run(batch.drop("landed_at"), keys, run_col)
     if convert is not None:
         run = newest.select(*keys, run_col)
         newest = convert(newest.drop(run_col)).join(run, keys)
-    held = current.select(*keys, F.col(run_col).alias("_held_run"))
-    wins = newest.join(held, keys, "left").where(F.col("_held_run").isNull() | (F.col("_held_run") <= F.col(run_col)))
+    values = [F.col(c) for c in current.columns if c not in keys]
+    row = F.xxhash64(*values, *[v.isNull() for v in values])  # nulls alone leave a hash as it is
+    held = current.select(*keys, F.col(run_col).alias("_held_run"), row.alias("_held_row"))
+    found = newest.select(*current.columns).withColumn("_row", row).join(held, keys, "left")
+    differs = (F.col("_held_run") == F.col(run_col)) & (F.col("_held_row") != F.col("_row"))
+    problem = F.concat(F.lit("two different rows of one run for key "), F.concat_ws(", ", *keys))
+    wins = found.where(F.when(differs, F.raise_error(problem)).otherwise(F.col("_held_run").isNull() | (F.col("_held_run") <= F.col(run_col))))
     wins = wins.select(*current.columns).transform(materialize)
     kept = current.join(wins.select(*keys), keys, "left_anti")
     return kept.unionByName(wins)

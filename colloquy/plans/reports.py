@@ -14,8 +14,9 @@ from colloquy.operators import segments as seg
 from colloquy.operators import sentiment as sent
 from colloquy.operators import sketches as sk
 from colloquy.operators import threads as th
-from colloquy.session import materialize, prepare
-from colloquy.sources import tables
+from colloquy.plans.scoring import AUTHOR_INFLUENCE_SQL
+from colloquy.session import fresh_dir, materialize, prepare
+from colloquy.sources import formats, tables
 
 
 def _pc(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -178,6 +179,15 @@ def reply_reciprocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.reply_reciprocity(_edges(spark, tables_dir))
 
 
+def graph_export(spark: SparkSession, tables_dir: str, as_of=m.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Write users and their replies as two sets of files, ``nodes`` and ``edges``, and return both as read back."""
+    posts, comments = _pc(spark, tables_dir)
+    edges = g.interaction_edges(posts, comments).transform(materialize)
+    root = out_dir or fresh_dir(spark, "network")
+    nodes, links = g.network(posts, comments, edges, m.author_influence(posts, comments, as_of))
+    return formats.load(nodes, f"{root}/nodes", "replace").unionByName(formats.load(links, f"{root}/edges", "replace"))
+
+
 def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of authors on each community's reply graph."""
     return g.pagerank(_edges(spark, tables_dir).transform(materialize))
@@ -509,11 +519,16 @@ FROM p JOIN s sa ON sa.subreddit_id = p.a JOIN s sb ON sb.subreddit_id = p.b
 """
 
 
-def _community_summary_sql() -> str:
-    from colloquy.plans.scoring import AUTHOR_INFLUENCE_SQL
-
-    return _COMMUNITY_SUMMARY_TEMPLATE.replace("{score}", AUTHOR_INFLUENCE_SQL)
-
-
 # Per community record, lifetime activity and top author (scores as of 2024-02-29).
-COMMUNITY_SUMMARY_SQL = _community_summary_sql()
+COMMUNITY_SUMMARY_SQL = _COMMUNITY_SUMMARY_TEMPLATE.replace("{score}", AUTHOR_INFLUENCE_SQL)
+
+GRAPH_EXPORT_SQL = f"""
+WITH {_EDGES_SQL[1:]}, users AS (
+    SELECT subreddit_id, author_id AS source FROM post_table WHERE author_id <> ''
+    UNION SELECT subreddit_id, author_id FROM comment_table WHERE author_id <> ''
+    UNION SELECT subreddit_id, src FROM edges UNION SELECT subreddit_id, dst FROM edges
+)
+SELECT 'node' AS kind, u.subreddit_id, u.source, NULL AS target, coalesce(s.frequency_score + s.engagement_score, 0) AS weight
+FROM users u LEFT JOIN ({AUTHOR_INFLUENCE_SQL}) s ON s.subreddit_id = u.subreddit_id AND s.author_id = u.source
+UNION ALL SELECT 'edge', subreddit_id, src, dst, CAST(replies AS DOUBLE) FROM edges
+"""

@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from colloquy import schemas
 from colloquy.functions.time import epoch_to_instant, to_date
@@ -53,23 +54,33 @@ def hourly_comment_activity(spark: SparkSession, landing_dir: str, seen_dir: str
 
 
 def fold_landed(spark: SparkSession, root: str, entity: str, current: DataFrame, cycle: int) -> DataFrame:
-    """Fold the ``entity`` files landed under ``<root>/<entity>/landing`` since the last start into ``current``.
-
-    The start tags its rows with ``cycle`` in the staged table; the copy from
-    the newest run wins, whatever order the runs landed in, so ``current``
-    must keep its ``run_id`` column (see ``with_run``). The folded table, with
-    ``run_id``, is written as version ``<root>/<entity>/v<cycle>`` and returned.
+    """Fold the ``entity`` files landed under ``<root>/<entity>/landing`` since the last published version into ``current``.
+
+    Each start takes a greater ``cycle``, tags its rows with it in the staged
+    table, and writes the folded table as version ``<root>/<entity>/v<cycle>``. It
+    folds the rows of every cycle after the last published version, so a start that
+    stopped after its ingest loses nothing. The copy from the newest run wins,
+    whatever order the runs landed in, so ``current``, the last version, must keep
+    its ``run_id`` column (see ``with_run``). Without new files the version equals it.
     """
     prepare(spark)
+    home = f"{root}/{entity}"
     schema = schemas.POST_LANDED if entity == "posts" else schemas.COMMENT_LANDED
-    ingest.ingest(spark, f"{root}/{entity}/landing", schema, f"{root}/{entity}/staged", f"{root}/{entity}/checkpoint", F.lit(cycle))
-    batch = formats.read_files(spark, f"{root}/{entity}/staged", "parquet").where(F.col("cycle") == cycle).drop("cycle")
-    keys = schemas.POST_KEY if entity == "posts" else schemas.COMMENT_KEY
-    convert = merge.convert_posts if entity == "posts" else merge.convert_comments
-    folded = merge.fold_newer(current, batch, keys, convert)
+    published = max((v for v in formats.versions(spark, home) if v < cycle), default=None)
+    if formats.table_exists(spark, f"{home}/landing"):
+        ingest.ingest(spark, f"{home}/landing", schema, f"{home}/staged", f"{home}/checkpoint", F.lit(cycle))
+    folded = current
+    if formats.table_exists(spark, f"{home}/staged"):
+        staged = StructType([*schema.fields, StructField("cycle", IntegerType())])
+        batch = formats.read_files(spark, f"{home}/staged", "parquet", staged)
+        if published is not None:
+            batch = batch.where(F.col("cycle") > published)
+        keys = schemas.POST_KEY if entity == "posts" else schemas.COMMENT_KEY
+        convert = merge.convert_posts if entity == "posts" else merge.convert_comments
+        folded = merge.fold_newer(current, batch.drop("cycle"), keys, convert)
     # Sorted by creation time within files, like the published tables.
     folded = folded.sortWithinPartitions("created_utc" if entity == "posts" else "created")
-    return formats.load(folded, f"{root}/{entity}/v{cycle}", "replace")
+    return formats.load(folded, f"{home}/v{cycle}", "replace")
 
 
 def with_run(table: DataFrame) -> DataFrame:

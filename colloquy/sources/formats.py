@@ -99,6 +99,14 @@ def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     return bool(fs.exists(hpath))
 
 
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the completely written table versions ``<path>/v<number>``."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/v*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    names = [status.getPath().getParent().getName()[1:] for status in found or ()]
+    return sorted(int(n) for n in names if n.isdigit())
+
+
 def load(df: DataFrame, path: str, mode: str = "append", fmt: str = "parquet") -> DataFrame:
     """Load ``df`` into the table at ``path`` with a load mode; return the table as read back."""
     if mode not in MODES:

@@ -8,6 +8,7 @@ from collections import defaultdict, deque
 import pytest
 from pyspark.sql import functions as F
 
+from colloquy.operators import activity
 from colloquy.operators import graph as g
 from colloquy.operators import sentiment
 from colloquy.operators import sketches as sk
@@ -39,6 +40,7 @@ SQL_CASES = [
     (reports.closeness, reports.CLOSENESS_SQL),
     (reports.author_overlap, reports.AUTHOR_OVERLAP_SQL),
     (reports.community_summary, reports.COMMUNITY_SUMMARY_SQL),
+    (reports.graph_export, reports.GRAPH_EXPORT_SQL),
 ]
 
 
@@ -68,6 +70,16 @@ def test_thread_roots_on_broken_chains(spark):
     assert got == {"a": ("P", 1), "b": ("P", 2), "c": ("P", 3), "d": (None, None), "e": (None, None), "f": (None, None), "g": (None, None)}
 
 
+def test_comments_without_a_parent_are_found(spark):
+    # Invented landings: parents in the run, in a table, in another run only, nowhere, and of no known kind.
+    pulls = [("r1", "a", "t3_p1"), ("r1", "b", "t1_a"), ("r2", "c", "t1_a"), ("r2", "d", "t3_p2"), ("r2", "e", "t3_p1"), ("r2", "f", "t1_old"), ("r2", "g", "x_p2"), ("r2", "g", "x_p2")]
+    pulls = spark.createDataFrame([(r, i, "t5_a", p) for r, i, p in pulls], "run_id string, id string, subreddit_id string, parent_id string")
+    landed = spark.createDataFrame([("r1", "p1")], "run_id string, id string")
+    posts, comments = (spark.createDataFrame([(i,)], "id string") for i in ("p2", "old"))
+    got = activity.orphan_comments(pulls, landed, posts, comments).collect()
+    assert sorted((r["run_id"], r["id"]) for r in got) == [("r2", "c"), ("r2", "e"), ("r2", "g")]
+
+
 def _edges(spark, tables_dir):
     return g.interaction_edges(spark.read.parquet(f"{tables_dir}/post_table.parquet"), spark.read.parquet(f"{tables_dir}/comment_table.parquet"))
 

@@ -6,9 +6,11 @@ import datetime as dt
 import math
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from colloquy import schemas
+from colloquy.operators import merge
 from colloquy.plans import loading, streams
 from colloquy.sources import formats, landing
 from colloquy.streaming import ingest
@@ -55,6 +57,26 @@ def test_out_of_order_landings_keep_the_newest_copy(spark, small, tmp_path):
     assert_same_as_sql(current.select(*schemas.names(schemas.POST)), loading.CATCH_UP_POSTS_SQL, small)
 
 
+def test_a_stop_before_publishing_loses_nothing(spark, small, tmp_path):
+    pulls = spark.read.parquet(f"{small}/post_pulls.parquet")
+    root, before = str(tmp_path), streams.with_run(spark.read.parquet(f"{small}/post_table.parquet"))
+    current = streams.fold_landed(spark, root, "posts", before, 0)  # nothing has landed yet
+    assert current.count() == before.count()
+    landing.land(pulls, f"{root}/posts/landing")
+    ingest.ingest(spark, f"{root}/posts/landing", schemas.POST_LANDED, f"{root}/posts/staged", f"{root}/posts/checkpoint", F.lit(1))
+    # The start of cycle 1 stopped here; the next one finds no new files.
+    current = streams.fold_landed(spark, root, "posts", current, 2)
+    assert_same_as_sql(current.select(*schemas.names(schemas.POST)), loading.CATCH_UP_POSTS_SQL, small)
+
+
+def test_different_rows_of_one_run_fail_across_arrivals(spark):
+    # Invented rows: the same key and run arrive again, first alike, then changed.
+    current = spark.createDataFrame([("a", 1, None, "r1")], "id string, n int, m int, run_id string")
+    assert merge.fold_newer(current, current, ["id"]).count() == 1
+    with pytest.raises(Exception, match="two different rows"):
+        merge.fold_newer(current, current.selectExpr("id", "m AS n", "n AS m", "run_id"), ["id"])
+
+
 def test_hourly_activity_counts_each_comment_once(spark, small, tmp_path):
     pulls = spark.read.parquet(f"{small}/comment_pulls.parquet")
     runs = sorted(r[0] for r in pulls.select("run_id").distinct().collect())
