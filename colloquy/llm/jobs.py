@@ -98,9 +98,10 @@ def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten documents closest to each benchmark passage by BM25."""
-    return search.top_k(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), 10, query_col="item_id")
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document whose id is divisible by 20, the ten documents of all that BM25 ranks highest for its text."""
+    docs = table(spark, tables_dir, "documents")
+    return search.top_k(docs, docs.where("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text"), 10)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,16 +1,22 @@
 """Exact BM25 top-k search by an inverted index with block-max pruning.
 
-Each task indexes its documents in shards: postings of the queries' words sorted
-by word and document, and for every word the highest score it can give within
-each block of documents. For a query, the sums of those maxima bound what any
-document of a block can reach. Blocks are scored from the highest bound down, and
-the search stops when no bound left reaches the k-th best score found so far.
+The words of every document are counted once and written to the shared folder.
+From there each task indexes its documents in shards: postings of the queries'
+words sorted by word and document, and for every word the highest score it can
+give within each block of documents. For a query, the sums of those maxima bound
+what any document of a block can reach. Blocks are scored from the highest bound
+down, and the search stops when no bound left reaches the k-th best score so far.
 
 Document frequencies, the number of documents and their mean length are counted
 over the whole table first, so scores don't depend on the shards, and the best of
 all shards are the best of all documents. Ties go to the smaller id.
 
+Queries may be as many as the documents are: they are answered in passes of a
+bounded number of words, each of which reads the counted words once and writes
+what it found.
+
 A query without known words finds nothing, nor is a null or empty text ever found.
+Of several queries with one id, only the one with the greatest text is answered.
 """
 
 from __future__ import annotations
@@ -24,65 +30,90 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colloquy.llm import words
+from colloquy.session import fresh_dir
 
-# Documents bounded together, and indexed together.
-BLOCK, SHARD = 32, 4096
-# Queries answered in one pass over the documents.
-PASS = 1000
+# Documents bounded together, and postings indexed together.
+BLOCK, SHARD = 32, 1 << 21
+# Distinct words of the queries answered in one pass, each query's counted.
+PASS = 1 << 20
 _NO_ID = np.iinfo(np.int64).max
 
 
 class Query(NamedTuple):
-    number: int
-    terms: np.ndarray  # places in the sorted terms of all queries
-    times: np.ndarray
+    terms: np.ndarray  # places in the sorted terms of all queries of a pass
+    weight: np.ndarray  # frequency in the query times rarity
+
 
+def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that begin at ``start`` and have ``size`` numbers."""
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
 
-def counts(texts: list[str], terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, place in ``terms`` and frequency of the texts' words among ``terms``, and the texts' lengths."""
-    lengths = np.zeros(len(texts), np.int64)
-    found = [np.zeros(0, np.int64)]
-    for group in words.groups(t.lower() for t in texts):
-        owner, value = group.owner(), group.hashes()
-        lengths += np.bincount(owner, minlength=len(texts))
-        at = np.minimum(np.searchsorted(terms, value), len(terms) - 1)
-        kept = terms[at] == value
-        found.append(at[kept] * len(texts) + owner[kept])
-    pair, times = np.unique(np.concatenate(found), return_counts=True)
-    return pair % max(1, len(texts)), pair // max(1, len(texts)), times, lengths
+
+def word_counts(rows: DataFrame) -> DataFrame:
+    """``id``, hashes of the distinct words of ``text``, how often each occurs, and the number of words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner, term = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            for group in words.groups(t.lower() for t in batch["text"].to_pylist()):
+                owner.append(group.owner())
+                term.append(group.hashes())
+            text, word = np.concatenate(owner), np.concatenate(term).view(np.int64)
+            length = np.bincount(text, minlength=batch.num_rows)
+            order = np.lexsort((word, text))
+            text, word = text[order], word[order]
+            new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | np.append(True, word[1:] != word[:-1])[: len(word)])
+            edges = pa.array(np.searchsorted(text[new], np.arange(batch.num_rows + 1)).astype(np.int32))
+            times = np.diff(np.append(new, len(word))).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(edges, pa.array(x)) for x in (word[new], times)]
+            yield pa.RecordBatch.from_arrays([batch["id"], *lists, pa.array(length)], names=["id", "terms", "times", "length"])
+
+    return rows.mapInArrow(count, "id long, terms array<long>, times array<int>, length long")
 
 
 class Shard:
     """Inverted index of some documents, with the highest score of each word and block."""
 
-    def __init__(self, texts: list[str], terms: np.ndarray, weight: np.ndarray, mean: float, k1: float, b: float):
-        self.doc, term, times, lengths = counts(texts, terms)
-        self.score = weight[term] * times * (k1 + 1) / (times + k1 * (1 - b + b * lengths[self.doc] / mean))
-        self.size, self.blocks = len(texts), -(-len(texts) // BLOCK)
-        cell = term * self.blocks + self.doc // BLOCK  # ascending, as postings are sorted by word and document
-        self.start = np.searchsorted(cell, np.arange(len(terms) * self.blocks + 1)).reshape(-1)
-        self.highest = np.zeros(len(terms) * self.blocks)
-        first = np.flatnonzero(np.diff(cell, prepend=-1))
-        if len(first):
-            self.highest[cell[first]] = np.maximum.reduceat(self.score, first)
-        self.highest = self.highest.reshape(len(terms), self.blocks)
+    def __init__(self, batches: list[pa.RecordBatch], asked: np.ndarray, mean: float, k1: float, b: float):
+        table = pa.Table.from_batches(batches).combine_chunks()
+        self.ids = table["id"].fill_null(_NO_ID).to_numpy()
+        owner = np.repeat(np.arange(len(self.ids)), table["terms"].combine_chunks().value_lengths().to_numpy())
+        word = table["terms"].combine_chunks().flatten().to_numpy()
+        at = np.minimum(np.searchsorted(asked, word), len(asked) - 1)
+        kept = np.flatnonzero(asked[at] == word)
+        kept = kept[np.argsort(at[kept], kind="stable")]  # by word, then by document
+        term, self.doc = at[kept], owner[kept]
+        times = table["times"].combine_chunks().flatten().to_numpy()[kept]
+        self.score = times * (k1 + 1) / (times + k1 * (1 - b + b * table["length"].to_numpy()[self.doc] / mean))
+        self.blocks = -(-len(self.ids) // BLOCK)
+        # Cells are the postings of one word in one block.
+        first = np.flatnonzero(np.diff(term * self.blocks + self.doc // BLOCK, prepend=-1))
+        self.start = np.append(first, len(kept))
+        self.block = self.doc[first] // BLOCK
+        self.highest = np.maximum.reduceat(self.score, first) if len(first) else np.zeros(0)
+        self.cells = np.searchsorted(term[first], np.arange(len(asked) + 1))
 
     def search(self, query: Query, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Documents that may be among the best ``k`` and reach ``least``, and their scores."""
-        bound = query.times @ self.highest[query.terms]
+        """Places of documents that may be among the best ``k`` and reach ``least``, and their scores."""
+        size = self.cells[query.terms + 1] - self.cells[query.terms]
+        cells, weight = _ranges(self.cells[query.terms], size), np.repeat(query.weight, size)
+        block = self.block[cells]
+        bound = np.bincount(block, self.highest[cells] * weight, self.blocks) * (1 + 1e-9)
         order = np.argsort(-bound, kind="stable")
         docs, scores = np.zeros(0, np.int64), np.zeros(0)
-        at, step = 0, 2
-        while at < len(order) and bound[order[at]] > 0 and bound[order[at]] * (1 + 1e-9) >= least:
-            cells = (query.terms[:, None] * self.blocks + np.sort(order[at : at + step])).ravel()
-            size = self.start[cells + 1] - self.start[cells]
-            row = np.repeat(self.start[cells] - np.cumsum(size) + size, size) + np.arange(size.sum())
-            times = np.repeat(np.repeat(query.times, min(step, len(order) - at)), size)
-            some, place = np.unique(self.doc[row], return_inverse=True)
-            docs, scores = np.concatenate([docs, some]), np.concatenate([scores, np.bincount(place, self.score[row] * times, len(some))])
+        at, step = 0, 1
+        while at < len(order) and bound[order[at]] > 0 and bound[order[at]] >= least:
+            chosen = np.zeros(self.blocks, bool)
+            chosen[order[at : at + step]] = True
+            read = np.flatnonzero((chosen & (bound >= least))[block])
+            size = self.start[cells[read] + 1] - self.start[cells[read]]
+            row = _ranges(self.start[cells[read]], size)
+            total = np.bincount(self.doc[row], self.score[row] * np.repeat(weight[read], size), len(self.ids))
+            some = np.flatnonzero(total)
+            docs, scores = np.concatenate([docs, some]), np.concatenate([scores, total[some]])
             if len(scores) >= k:
                 least = max(least, np.partition(scores, -k)[-k])
-            at, step = at + step, step * 2
+            at, step = at + step, step * 8
         kept = scores >= least
         return docs[kept], scores[kept]
 
@@ -92,55 +123,66 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return ids[order], scores[order]
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def top_k(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str = "text", query_col: str = "query_id", query_text: str = "text", k1: float = 1.2, b: float = 0.75) -> DataFrame:
-    """``query_col``, rank (from 1), ``id_col`` and score of the ``k`` best documents of every query.
-
-    The queries are a stated set: they are read by the driver and answered PASS at
-    a time, each pass reading the documents twice. They don't grow with the documents.
-    """
-    stated = [(r[0], r[1] or "") for r in queries.select(query_col, query_text).toLocalIterator()]
-    passes = [_pass(docs, stated[i : i + PASS], k, id_col, text_col, k1, b) for i in range(0, max(1, len(stated)), PASS)]
-    found = passes[0]
-    for other in passes[1:]:
-        found = found.unionByName(other)
+    """``query_col``, rank (from 1), ``id_col`` and score of the ``k`` best documents of every query."""
+    spark = docs.sparkSession
+    index = _written(word_counts(docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))), "words")
+    number, mean = index.agg(F.count(F.lit(1)), F.avg("length")).first()
+
+    one = queries.groupBy(F.col(query_col).cast("long").alias("id")).agg(F.coalesce(F.max(query_text), F.lit("")).alias("text"))
+    word = word_counts(one).select("id", F.explode(F.arrays_zip("terms", "times")).alias("w")).select("id", F.col("w.terms").alias("term"), F.col("w.times").alias("times"))
+    frequency = index.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    weight = F.col("times") * F.log1p((F.lit(number) - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    asked = _written(word.join(frequency, "term").select("id", "term", weight.alias("weight")), "queries")
+    passes = max(1, -(-asked.count() // PASS))
+
+    path = fresh_dir(spark, "found")
+    for i in range(passes):
+        stated = asked.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == i).toArrow()
+        _answer(index, stated, k, mean or 1.0, k1, b).write.mode("append").parquet(path)
     order = Window.partitionBy("query").orderBy(F.col("score").desc(), F.col("doc").asc_nulls_last())
-    best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    best = spark.read.schema("query long, doc long, score double").parquet(path).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return best.select(F.col("query").cast(queries.schema[query_col].dataType).alias(query_col), "rank", F.col("doc").alias(id_col), "score")
 
 
-def _pass(docs: DataFrame, stated: list[tuple], k: int, id_col: str, text_col: str, k1: float, b: float) -> DataFrame:
-    hashes = [np.unique(np.concatenate([np.zeros(0, np.uint64), *(g.hashes() for g in words.groups([text.lower()]))]), return_counts=True) for _, text in stated]
-    terms = np.unique(np.concatenate([np.zeros(1, np.uint64), *(h for h, _ in hashes)]))
-    asked = [Query(number, np.searchsorted(terms, h), times) for (number, _), (h, times) in zip(stated, hashes, strict=True) if len(h)]
-    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(terms) + 2, np.int64)  # the last two: documents, words
-        for batch in batches:
-            _, term, _, lengths = counts(batch["text"].to_pylist(), terms)
-            total += np.append(np.bincount(term, minlength=len(terms)), [len(lengths), lengths.sum()])
-        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], names=["term", "n"])
-
-    total = np.zeros(len(terms) + 2)
-    for row in rows.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
-        total[row["term"]] = row["n"]
-    number, mean = total[-2], max(1.0, total[-1] / max(1.0, total[-2]))
-    weight = np.log1p((number - total[:-2] + 0.5) / (total[:-2] + 0.5))
+def _answer(index: DataFrame, stated: pa.Table, k: int, mean: float, k1: float, b: float) -> DataFrame:
+    """The best ``k`` documents of each task for the queries of one pass."""
+    number, term, weight = stated["id"].fill_null(_NO_ID).to_numpy(), stated["term"].to_numpy(), stated["weight"].to_numpy()
+    order = np.lexsort((term, number))
+    number, term, weight = number[order], term[order], weight[order]
+    terms, place = np.unique(np.append(term, 0), return_inverse=True)
+    first = np.flatnonzero(np.append(True, number[1:] != number[:-1])[: len(number)])
+    ids, edges = number[first], np.append(first, len(number))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = [Query(place[low:high], weight[low:high]) for low, high in zip(edges, edges[1:])]
         best = [(np.zeros(0, np.int64), np.zeros(0))] * len(asked)
+
+        def scan(held: list[pa.RecordBatch]) -> None:
+            shard = Shard(held, terms, mean, k1, b)
+            for i, query in enumerate(asked):
+                least = best[i][1][-1] if len(best[i][1]) == k else 0.0
+                found, scores = shard.search(query, k, least)
+                if len(found):
+                    best[i] = _best(np.concatenate([best[i][0], shard.ids[found]]), np.concatenate([best[i][1], scores]), k)
+
+        held, size = [], 0
         for batch in batches:
-            for low in range(0, batch.num_rows, SHARD):
-                part = batch.slice(low, SHARD)
-                ids = part["doc"].fill_null(_NO_ID).to_numpy()
-                shard = Shard(part["text"].to_pylist(), terms, weight, mean, k1, b)
-                for i, query in enumerate(asked):
-                    least = best[i][1][-1] if len(best[i][1]) == k else 0.0
-                    found, scores = shard.search(query, k, least)
-                    if len(found):
-                        best[i] = _best(np.concatenate([best[i][0], ids[found]]), np.concatenate([best[i][1], scores]), k)
-        query = np.repeat([q.number for q in asked], [len(s) for _, s in best]).astype(np.int64)
-        ids, scores = (np.concatenate([np.zeros(0, t), *(x[j] for x in best)]) for j, t in ((0, np.int64), (1, np.float64)))
-        yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(ids, mask=ids == _NO_ID), pa.array(scores)], names=["query", "doc", "score"])
-
-    return rows.mapInArrow(search, "query long, doc long, score double")
+            held.append(batch)
+            size += len(batch["terms"].flatten())
+            if size >= SHARD:
+                scan(held)
+                held, size = [], 0
+        if held:
+            scan(held)
+        query = np.repeat(ids, [len(s) for _, s in best]).astype(np.int64)
+        docs, scores = (np.concatenate([np.zeros(0, t), *(x[j] for x in best)]) for j, t in ((0, np.int64), (1, np.float64)))
+        yield pa.RecordBatch.from_arrays([pa.array(query, mask=query == _NO_ID), pa.array(docs, mask=docs == _NO_ID), pa.array(scores)], names=["query", "doc", "score"])
+
+    return index.mapInArrow(search, "query long, doc long, score double")

@@ -129,14 +129,16 @@ def test_repeated_strings_go_and_all_else_stays(docs, texts, length):
         assert row["_size"] == "x"
 
 
-def test_search_finds_the_same_as_scoring_everything(spark, docs, texts):
-    asked = spark.createDataFrame([(1, texts[5]), (2, texts[9] + " " + texts[10]), (3, ""), (4, None)], "query_id long, text string")
+@pytest.mark.parametrize("words_a_pass", [search.PASS, 40])
+def test_search_finds_the_same_as_scoring_everything(spark, docs, texts, monkeypatch, words_a_pass):
+    monkeypatch.setattr(search, "PASS", words_a_pass)
+    asked = spark.createDataFrame([(1, texts[5]), (1, texts[5]), (2, texts[9] + " " + texts[10]), (3, ""), (4, None), (None, texts[5])], "query_id long, text string")
     split = [(t or "").lower().replace(",", " ").split() for t in texts]
     mean = sum(map(len, split)) / len(split)
     frequency = Counter(w for words in split for w in set(words))
     found = search.top_k(docs, asked, k=5).collect()
-    assert {r["query_id"] for r in found} == {1, 2}
-    for number, text in ((1, texts[5]), (2, texts[9] + " " + texts[10])):
+    assert {r["query_id"] for r in found} == {1, 2, None}
+    for number, text in ((1, texts[5]), (None, texts[5]), (2, texts[9] + " " + texts[10])):
         scores = []
         for i, words in enumerate(split):
             have, score = Counter(words), 0.0
