@@ -157,7 +157,7 @@ def author_segments(spark: SparkSession, tables_dir: str, k: int = 4, as_of=m.DE
 def comment_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly lexicon sentiment of comments per community."""
     prepare(spark)
-    return sent.sentiment_trend(tables.comments(spark, tables_dir))
+    return sent.sentiment_trend(tables.comments(spark, tables_dir), tables.read_table(spark, tables_dir, "sentiment_lexicon"))
 
 
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -321,12 +321,16 @@ def test_sentiment_scores_made_up_comments(spark):
         ("c", "t5_x", "good but slow", "2024-01-03 10:00:00"),
         ("d", "t5_x", "[deleted]", "2024-01-03 11:00:00"),
         ("e", "t5_x", None, "2024-01-03 12:00:00"),
+        ("f", "t5_x", "Not good.", "2024-01-03 13:00:00"),
+        ("g", "t5_x", "", "2024-01-03 14:00:00"),
     ]
+    terms = [("great", 4, False), ("thanks", 2, False), ("helpful", 2, False), ("wrong", -2, False), ("broken", -3, False), ("good", 3, False), ("slow", -1, False), ("not", None, True), ("tool", None, False)]
+    lexicon = spark.createDataFrame(terms, "term string, weight long, negates boolean")
     df = spark.createDataFrame(rows, "id string, subreddit_id string, body string, created string").withColumn("created", F.to_timestamp("created"))
-    per = {r["id"]: (r["pos"], r["neg"], r["score"]) for r in sentiment.comment_sentiment(df).collect()}
-    assert per == {"a": (3, 0, 1.0), "b": (0, 2, -1.0), "c": (1, 1, 0.0)}
-    trend = sentiment.sentiment_trend(df).collect()
-    assert [(r["comments"], r["positive"], r["negative"]) for r in trend] == [(3, 1, 1)]
+    per = {r["id"]: (r["pos"], r["neg"], r["score"]) for r in sentiment.comment_sentiment(df, lexicon).collect()}
+    assert per == {"a": (8, 0, 1.0), "b": (0, 5, -1.0), "c": (3, 1, 0.5), "f": (0, 3, -1.0), "g": (0, 0, 0.0)}
+    trend = sentiment.sentiment_trend(df, lexicon).collect()
+    assert [(r["comments"], r["positive"], r["negative"]) for r in trend] == [(5, 2, 2)]
 
 
 PLAN_JOBS = [
