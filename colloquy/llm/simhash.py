@@ -153,26 +153,31 @@ def links(fingerprints: DataFrame, col: str = "fingerprint", distance: int = 2)
     return distinct.mapInArrow(deal, "shard long, p long").groupBy("shard").applyInPandas(search, "a long, b long")
 
 
+def _grouped(df: DataFrame, id_col: str, text_col: str, shingle: int, distance: int) -> DataFrame:
+    """``near_duplicates`` with ``component``, the smallest fingerprint of the group, which no other group has."""
+    marked = materialize(df.select(F.col(id_col), F.xxhash64(text_col).alias("content"), fingerprint(F.col(text_col), shingle).alias("fingerprint")))
+    groups = connected_components(links(marked, distance=distance))
+    least = marked.groupBy("fingerprint").agg(F.min(id_col).alias("least"))
+    least = least.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    roots = least.groupBy("component").agg(F.min("least").alias("component_id"))
+    found = least.join(roots, "component").select("fingerprint", "component", "component_id")
+    return marked.join(found, "fingerprint").select(id_col, "content", "fingerprint", "component", "component_id")
+
+
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, distance: int = 2) -> DataFrame:
     """``id_col``, ``content`` (a hash of the text), ``fingerprint`` and ``component_id`` of every row.
 
     ``component_id`` is the smallest id among all documents reachable over links,
     null only if none of them has an id. Rows with equal ids stay separate rows.
     """
-    marked = materialize(df.select(F.col(id_col), F.xxhash64(text_col).alias("content"), fingerprint(F.col(text_col), shingle).alias("fingerprint")))
-    groups = connected_components(links(marked, distance=distance))
-    least = marked.groupBy("fingerprint").agg(F.min(id_col).alias("least"))
-    least = least.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    roots = least.groupBy("component").agg(F.min("least").alias("component_id"))
-    found = least.join(roots, "component").select("fingerprint", "component_id")
-    return marked.join(found, "fingerprint").select(id_col, "content", "fingerprint", "component_id")
+    return _grouped(df, id_col, text_col, shingle, distance).select(id_col, "content", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, distance: int = 2) -> DataFrame:
-    """One row of each group of near duplicates: that with the smallest id."""
-    found = near_duplicates(df, id_col, text_col, shingle, distance)
+    """One row of each group of near duplicates: that with the smallest id. Ids may repeat across groups."""
+    found = _grouped(df, id_col, text_col, shingle, distance)
     first = F.min(F.struct(F.col(id_col).isNull(), id_col, "content"))
-    kept = found.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint"))).agg(first.alias("first"))
+    kept = found.groupBy("component").agg(first.alias("first"))
     kept = kept.select(F.col(f"first.{id_col}").alias("_kept_id"), F.col("first.content").alias("_kept_content"))
     rows = df.withColumn("_content", F.xxhash64(text_col))
     same = rows[id_col].eqNullSafe(kept["_kept_id"]) & (rows["_content"] == kept["_kept_content"])

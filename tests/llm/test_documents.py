@@ -67,6 +67,13 @@ def test_near_duplicate_groups_match_brute_force(docs, texts):
     assert sorted(r["doc_id"] for r in simhash.drop_near_duplicates(docs).collect()) == sorted(set(group))
 
 
+def test_unrelated_texts_with_one_id_all_stay(spark):
+    plain = made_up(9, 6)  # made-up texts, the last two rows are copies
+    rows = [(1, t) for t in plain[:4]] + [(None, plain[4]), (2, plain[5]), (1, plain[0]), (3, plain[5])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter(rows[:6])
+
+
 def test_tree_search_links_what_brute_force_links():
     draw = np.random.default_rng(4)
     points = draw.integers(0, 1 << 63, 6000).astype(np.uint64)
