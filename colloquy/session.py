@@ -51,3 +51,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared folder (eagerly), cutting its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the files of a table that ``materialize`` returned; it can't be read afterwards."""
+    saved = df._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if saved.isDefined():
+        sc = df.sparkSession.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(saved.get())
+        path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)

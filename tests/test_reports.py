@@ -243,10 +243,10 @@ def _betweenness(edge_list):
     return {v: b / 2 for v, b in bc.items()}
 
 
-def test_betweenness_is_exact_when_every_node_is_a_pivot(spark, small):
+def test_betweenness_is_exact(spark, small):
     edges = _edges(spark, small).checkpoint(eager=True)
     got = defaultdict(dict)
-    for r in g.betweenness(edges, pivots=100_000).collect():
+    for r in g.betweenness(edges).collect():
         got[r["subreddit_id"]][r["author"]] = r["betweenness"]
     for sid, edge_list in _by_community(edges).items():
         want = _betweenness(edge_list)
@@ -255,6 +255,16 @@ def test_betweenness_is_exact_when_every_node_is_a_pivot(spark, small):
             assert got[sid][v] == pytest.approx(b, abs=1e-9)
 
 
+@pytest.mark.parametrize("searched_per_task", [g.SEARCHED_PER_TASK, 10_000])
+def test_betweenness_counts_paths_from_every_author(spark, searched_per_task):
+    # Invented replies: two groups of 60 authors that only one broker connects.
+    pairs = [(f"{hub}{i}", hub) for hub in "ab" for i in range(60)] + [("broker", "a"), ("broker", "b"), ("a1", "a2"), ("b1", "b2")]
+    edges = spark.createDataFrame([("t5_a", src, dst, 1) for src, dst in pairs], "subreddit_id string, src string, dst string, replies long")
+    got = {r["author"]: r["betweenness"] for r in g.betweenness(edges, searched_per_task).collect()}
+    assert got == pytest.approx(_betweenness([(src, dst, 1) for src, dst in pairs]))
+    assert got["broker"] == 61 * 61
+
+
 def test_distinct_author_estimates_within_five_percent(spark, medium):
     pulls = spark.read.parquet(f"{medium}/comment_pulls.parquet")
     est = {(r[0], r[1]): r[2] for r in sk.approx_distinct_authors(pulls).collect()}
