@@ -4,12 +4,13 @@ Pages of one host share a template. A wrapper is a regular expression without
 alternatives over the template's tokens. It starts as one page and is aligned
 with a few more, one after the other: texts that differ become slots, tokens that
 one side lacks become optional, and runs of the same tokens become repeated
-groups. Texts that stay the same on every page belong to the template; the
-element that holds nearly all changing text holds the article.
+groups. Texts found on most pages of the host, all of them counted, belong to the
+template; the element that holds nearly all other text holds the article.
 
 A page that marks its article says so itself; elsewhere the wrapper's element
 counts. Menus, page headers, footers, sidebars, notices, adverts, forms, scripts
-and reader comments inside it are left out by their element, role or class.
+and reader comments inside it are left out by their element, role or class. All
+other text inside it stays, however many pages repeat it.
 
 A null or empty page has an empty text. A null address counts as a host of its own.
 """
@@ -19,19 +20,21 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from difflib import SequenceMatcher
 from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colloquy.operators.sizing import bounded
+from colloquy.session import materialize
+
 # Pages of a host that its wrapper is inferred from, at most.
 SAMPLED = 12
-# Different pages that must agree before a text counts as the template's.
-AGREEING = 6
 # Share of the changing text that the article's element holds.
 HELD = 0.9
 
@@ -117,33 +120,38 @@ def align(wrapper: list[Piece], page: list[Piece]) -> list[Piece]:
 class Wrapper(NamedTuple):
     expression: str
     article: str  # names of the open elements around the article
-    fixed: list[str]  # texts of the template
 
 
-def infer(pages: Sequence[str]) -> Wrapper:
-    """The wrapper of a few pages of one host."""
+def infer(pages: Sequence[str], template: Container[int] = frozenset()) -> Wrapper:
+    """The wrapper of a few pages of one host; ``template`` has the hashes of its template's texts."""
     wrapper: list[Piece] | None = None
     for page in pages:
         parts = [Piece("#", _plain(t.text)) if t.kind == "text" else Piece(f"<{'/' * (t.kind == 'close')}{t.name}>") for t in tokens(page) if t.kind != "text" or t.text.strip()]
         wrapper = fold(parts) if wrapper is None else align(wrapper, fold(parts))
     wrapper = wrapper or []
-    fixed = sorted({p.text for p in wrapper if p.text and not p.optional}) if len(set(pages)) >= AGREEING else []
     held: Counter[str] = Counter()
-    for page in pages:
-        for around, text in _texts(page):
-            if text.strip() and _plain(text) not in fixed:
-                for i in range(len(around) + 1):
-                    if not i or around[i - 1].partition(".")[0] in _HOLDERS:
-                        held["/".join(around[:i])] += len(text)
+    for known in (template, frozenset()):  # where the template has all text, all of it counts
+        for page in pages:
+            for around, text in _texts(page):
+                if text.strip() and _hash(text) not in known:
+                    for i in range(len(around) + 1):
+                        if not i or around[i - 1].partition(".")[0] in _HOLDERS:
+                            held["/".join(around[:i])] += len(text)
+        if held:
+            break
     inner = max((k for k, v in held.items() if v >= HELD * held[""]), key=lambda k: (len(k.split("/")), k), default="")
     expression = "".join((p.name if p.text is None else html.escape(p.text)) + "?" * p.optional for p in wrapper)
-    return Wrapper(expression, inner, fixed)
+    return Wrapper(expression, inner)
 
 
 def _plain(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(_plain(text).encode("utf-8", "surrogatepass")) - (1 << 63)
+
+
 def _texts(page: str, breaks: list[int] | None = None) -> Iterator[tuple[list[str], str]]:
     """Texts outside of menus and the like, each with the names of its open elements.
 
@@ -180,17 +188,14 @@ def _texts(page: str, breaks: list[int] | None = None) -> Iterator[tuple[list[st
             left_out = 0
 
 
-def main_text(page: str | None, article: str = "", fixed: Sequence[str] = ()) -> str:
+def main_text(page: str | None, article: str = "") -> str:
     """The article's blocks, one a line, white space within them as one space."""
     counter = [0]
     marked: list[tuple[int, str]] = []
     inner: list[tuple[int, str]] = []
     every: list[tuple[int, str]] = []
-    template = frozenset(fixed)
     path = article.split("/") if article else []
     for around, text in _texts(page or "", counter):
-        if template and _plain(text) in template:
-            continue
         row = (counter[0], text)
         every.append(row)
         if around[: len(path)] == path:
@@ -211,27 +216,44 @@ def host(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(F.lower(url), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//([^/:?#]*)", 1), F.lit(""))
 
 
+def template_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """``host`` and ``template``, the hashes of the texts on more than half of its pages (and on two at least)."""
+
+    def run(page: pa.Array) -> pa.Array:
+        return pa.array((list({_hash(text) for _, text in _texts(p.as_py()) if text.strip()}) for p in page), pa.list_(pa.int64()))
+
+    run.__annotations__ = dict.fromkeys(("page", "return"), pa.Array)
+    rows = pages.where(F.col(html_col).isNotNull()).select(host(F.col(url_col)).alias("host"), F.col(html_col).alias("page"))
+    # The null that each page adds counts the pages of its host.
+    texts = rows.select("host", F.explode(F.array_append(F.arrow_udf(run, "array<long>").asNondeterministic()("page"), F.lit(None).cast("long"))).alias("text"))
+    counts = materialize(texts.groupBy("host", "text").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    every, _ = bounded(counts.where("text is null").select("host", F.col("n").alias("pages")))
+    return counts.where("text is not null").join(every, "host").where("2 * n > pages").groupBy("host").agg(F.collect_list("text").alias("template"))
+
+
 def wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``host``, ``expression``, ``article`` and ``fixed`` of every host, from at most SAMPLED pages each."""
+    """``host``, ``expression`` and ``article`` of every host, from at most SAMPLED pages each and its template's texts."""
     rows = pages.select(host(F.col(url_col)).alias("host"), F.col(html_col).alias("page"), F.xxhash64(html_col).alias("order")).where("page is not null")
     # Hash parts, not a ranking: each task sends at most one page a host and part.
     few = rows.groupBy("host", F.pmod("order", F.lit(SAMPLED)).alias("part")).agg(F.min_by("page", "order").alias("page"))
+    few = few.join(template_texts(pages, url_col, html_col), "host", "left")
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
-        found = infer(sorted(group["page"]))
+        template = group["template"].iloc[0]
+        found = infer(sorted(group["page"]), frozenset() if template is None else frozenset(template.tolist()))
         return pd.DataFrame([{"host": group["host"].iloc[0], **found._asdict()}])
 
-    return few.select("host", "page").groupBy("host").applyInPandas(learn, "host string, expression string, article string, fixed array<string>")
+    return few.select("host", "page", "template").groupBy("host").applyInPandas(learn, "host string, expression string, article string")
 
 
 def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", out_col: str = "text") -> DataFrame:
     """``pages`` with the main text of each page in ``out_col``."""
 
-    def run(page: pa.Array, article: pa.Array, fixed: pa.Array) -> pa.Array:
-        return pa.array((main_text(page[i].as_py(), article[i].as_py() or "", fixed[i].as_py() or ()) for i in range(len(page))), pa.string())
+    def run(page: pa.Array, article: pa.Array) -> pa.Array:
+        return pa.array((main_text(page[i].as_py(), article[i].as_py() or "") for i in range(len(page))), pa.string())
 
-    run.__annotations__ = dict.fromkeys(("page", "article", "fixed", "return"), pa.Array)
-    known = wrappers(pages, url_col, html_col).select(F.col("host").alias("_host"), F.col("article").alias("_article"), F.col("fixed").alias("_fixed"))
+    run.__annotations__ = dict.fromkeys(("page", "article", "return"), pa.Array)
+    known, _ = bounded(materialize(wrappers(pages, url_col, html_col).select(F.col("host").alias("_host"), F.col("article").alias("_article"))))
     joined = pages.join(known, host(pages[url_col]) == known["_host"], "left")
-    text = F.arrow_udf(run, "string").asNondeterministic()(pages[html_col], "_article", "_fixed")
+    text = F.arrow_udf(run, "string").asNondeterministic()(pages[html_col], "_article")
     return joined.select(*[pages[c] for c in pages.columns if c != out_col], text.alias(out_col))

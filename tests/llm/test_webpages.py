@@ -27,6 +27,16 @@ def test_articles_are_found_with_and_without_their_element(spark):
     assert (found[90], found[91], found[92]) == ("", "", "cut short")
 
 
+def test_texts_repeated_within_articles_stay(spark):
+    names = "one two three four five six seven eight".split()
+    recipes = [(i, f"https://{h}.example/{i}", page(n, ["Ingredients", f"{n} " * 40], e)) for h, e in (("a", "article"), ("b", 'div class="story"')) for i, n in enumerate(names)]
+    copies = [(i, f"https://c.example/{i}", page("Same", ["story"]) + " " * i) for i in range(8)]
+    rows = spark.createDataFrame([*recipes, *copies], "page_id long, url string, html string")
+    for r in webpages.extract(rows).collect():
+        n = names[r["page_id"]]
+        assert r["text"] == ("Same\nstory" if "c.example" in r["url"] else f"{n}\nIngredients\n{' '.join([n] * 40)}")
+
+
 def test_wrappers_have_slots_repeats_and_optional_parts():
     found = webpages.infer([page("a", ["b"] * 3), page("c", ["d"] * 5), page("e", ["f", "g"]).replace("<aside>More</aside>", "")])
     assert "(<p>#</p>)+" in found.expression
