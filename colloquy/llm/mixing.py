@@ -27,6 +27,8 @@ from colloquy.session import materialize
 WORDS, EVIDENCE = 2000, 30
 # Steps by which domain shares are rounded while rates are fitted.
 GRAIN = 100
+# Gradient steps between checkpoints of the rates.
+BLOCK = 20
 
 
 def _words(text: Column) -> Column:
@@ -60,29 +62,33 @@ def domain_shares(df: DataFrame, labelled: DataFrame, domains: list[str], id_col
     return found.select(id_col, "content", "n_tokens", F.transform("_odds", lambda o: o / total).alias("shares"))
 
 
-def rate(shares: Column, steps: list[list[float]], least: float) -> Column:
-    """The rate after ``steps``; each moves against the excess of every domain and back above ``least``."""
-    value = F.lit(least)
-    for step in steps:
-        value = F.greatest(F.lit(least), value - sum((shares[i] * s for i, s in enumerate(step)), F.lit(0.0)))
-    return value
+def rate(shares: Column, steps: list[list[float]], least: float, start: Column | None = None) -> Column:
+    """The rate after ``steps`` from ``start`` (``least``); each moves against the excess of every domain and back above ``least``."""
+    value = F.lit(float(least)) if start is None else start
+    if not steps:
+        return value
+    table = F.array(*[F.array(*[F.lit(float(s)) for s in step]) for step in steps])
+    return F.aggregate(table, value, lambda r, step: F.greatest(F.lit(float(least)), r - sum((shares[i] * step[i] for i in range(len(steps[0]))), F.lit(0.0))))
 
 
-def fit_rates(found: DataFrame, targets: list[float], least: float = 1.0, total: float | None = None, tolerance: float = 1e-3, most_steps: int = 40) -> list[list[float]]:
+def fit_rates(found: DataFrame, targets: list[float], least: float = 1.0, total: float | None = None, tolerance: float = 1e-3, most_steps: int = 2000) -> list[list[float]]:
     """Projected gradient steps after which expected domain totals are within ``tolerance`` of the targets.
 
     ``total`` is the number of tokens in the mix; by default the smallest at which
-    no domain has to give up documents. Steps also end when they no longer change the totals.
+    no domain has to give up documents. Steps also end when they no longer change the totals,
+    as where no rates meet the targets; if neither happens in ``most_steps``, fitting fails.
     """
     number = len(targets)
     rounded = F.transform("shares", lambda s: F.round(s * GRAIN).cast("int"))
     mean = [(F.sum(F.col("n_tokens") * F.col("shares")[i]) / F.sum("n_tokens")).alias(f"m{i}") for i in range(number)]
     cells = found.where("n_tokens > 0").groupBy(rounded.alias("cell")).agg(F.sum("n_tokens").alias("tokens"), *mean)
-    cells = materialize(cells.select("tokens", F.array(*[f"m{i}" for i in range(number)]).alias("shares")))
+    cells = materialize(cells.select("tokens", F.array(*[f"m{i}" for i in range(number)]).alias("shares"), F.lit(float(least)).alias("rate")))
 
     def totals(steps: list[list[float]]) -> list[float]:
-        sums = [F.coalesce(F.sum(F.col("tokens") * F.col("shares")[i] * rate(F.col("shares"), steps, least)), F.lit(0.0)) for i in range(number)]
-        return list(cells.agg(*[s.alias(f"t{i}") for i, s in enumerate(sums)]).first())
+        """Domain totals after ``steps`` from the rates in ``cells``."""
+        rated = cells.select("tokens", "shares", rate(F.col("shares"), steps, least, F.col("rate")).alias("rate"))
+        sums = [F.coalesce(F.sum(F.col("tokens") * F.col("shares")[i] * F.col("rate")), F.lit(0.0)) for i in range(number)]
+        return list(rated.agg(*[s.alias(f"t{i}") for i, s in enumerate(sums)]).first())
 
     now = totals([])
     held = [t / least if least else t for t in now] if least else list(cells.agg(*[F.coalesce(F.sum(F.col("tokens") * F.col("shares")[i]), F.lit(0.0)).alias(f"t{i}") for i in range(number)]).first())
@@ -91,10 +97,14 @@ def fit_rates(found: DataFrame, targets: list[float], least: float = 1.0, total:
     goal = [t / weight if p else 0.0 for t, p in zip(targets, present, strict=True)]
     size = total if total is not None else max([(least or 1.0) * h / g for h, g in zip(held, goal, strict=True) if g], default=0.0)
     steps: list[list[float]] = []
-    while len(steps) < most_steps and any(p and abs(t - size * g) > tolerance * size * g for t, g, p in zip(now, goal, present, strict=True)):
+    while any(p and abs(t - size * g) > tolerance * size * g for t, g, p in zip(now, goal, present, strict=True)):
+        if len(steps) == most_steps:
+            raise RuntimeError(f"domain totals still change and miss their targets after {most_steps} steps: {now}")
+        if steps and len(steps) % BLOCK == 0:
+            cells = materialize(cells.withColumn("rate", rate(F.col("shares"), steps[-BLOCK:], least, F.col("rate"))))
         # Scaled by what a domain holds, full steps never overshoot (the scaled problem has curvature 1 at most).
         steps.append([(t - size * g) / h if p else 0.0 for t, g, h, p in zip(now, goal, held, present, strict=True)])
-        before, now = now, totals(steps)
+        before, now = now, totals(steps[(len(steps) - 1) // BLOCK * BLOCK :])
         if all(abs(a - b) <= 1e-6 * (size or 1.0) for a, b in zip(before, now, strict=True)):
             break
     return steps

@@ -169,6 +169,16 @@ def test_mix_meets_its_targets_and_keeps_every_document(spark):
     assert {r["doc_id"] for r in mixing.mix(rows, labelled, {"a": 0.5, "b": 0.5}).collect()} == set(range(102))
 
 
+def test_rates_meet_targets_of_overlapping_domains(spark):
+    found = spark.createDataFrame([(1000, [0.65, 0.35]), (1000, [0.35, 0.65])], "n_tokens long, shares array<double>")
+    steps = mixing.fit_rates(found, [0.55, 0.45], total=10_000.0)
+    rated = found.withColumn("rate", mixing.rate(F.col("shares"), steps, 1.0))
+    totals = rated.agg(*[F.sum(F.col("n_tokens") * F.col("shares")[i] * F.col("rate")) for i in range(2)]).first()
+    assert list(totals) == pytest.approx([5500, 4500], rel=1e-3)
+    with pytest.raises(RuntimeError):
+        mixing.fit_rates(found, [0.55, 0.45], total=10_000.0, most_steps=5)
+
+
 def test_classifiers_on_texts_they_have_not_seen(spark):
     """Made-up texts; "vilest" and "vilely" stand for insults, symbols for junk."""
     good = made_up(7, 400)
