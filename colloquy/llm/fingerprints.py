@@ -1,8 +1,8 @@
 """Homomorphic document fingerprints.
 
-A paragraph (the text between line breaks) hashes to a wide vector of 16-bit
+A paragraph (the text between line breaks) hashes to a wide vector of 32-bit
 lanes; a document's fingerprint is the sum of its paragraphs' vectors modulo
-2**16. So the order of paragraphs does not matter, and adding or removing one
+2**32. So the order of paragraphs does not matter, and adding or removing one
 only adds or subtracts its vector. The first lanes are a cryptographic hash of
 the whole paragraph and decide equality. The others count the paragraph's short
 character runs with random signs, so that the cosine of two fingerprints
@@ -54,24 +54,24 @@ def _run_counts(text: str) -> np.ndarray:
 def fingerprint(text: str | None) -> np.ndarray:
     """The sum of the vectors of the paragraphs of ``text``."""
     text = text or ""
-    whole = b"".join(hashlib.blake2b(p.encode("utf-8", "surrogatepass"), digest_size=2 * EXACT).digest() for p in text.split("\n"))
-    exact = np.frombuffer(whole, "<u2").reshape(-1, EXACT).sum(0, dtype=np.uint16)
-    return np.concatenate([exact, _run_counts(text).astype(np.int64).astype(np.uint16)])
+    whole = b"".join(hashlib.blake2b(p.encode("utf-8", "surrogatepass"), digest_size=4 * EXACT).digest() for p in text.split("\n"))
+    exact = np.frombuffer(whole, "<u4").reshape(-1, EXACT).sum(0, dtype=np.uint32)
+    return np.concatenate([exact, _run_counts(text).astype(np.int64).astype(np.uint32)])
 
 
 def to_text(vector: np.ndarray) -> str:
-    return base64.b64encode(vector.astype("<u2").tobytes()).decode()
+    return base64.b64encode(vector.astype("<u4").tobytes()).decode()
 
 
 def from_text(value: str) -> np.ndarray:
-    return np.frombuffer(base64.b64decode(value), "<u2").astype(np.uint16)
+    return np.frombuffer(base64.b64decode(value), "<u4").astype(np.uint32)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """1 for equal fingerprints, else the cosine of the run counts, cut to 0..1."""
     if np.array_equal(a, b):
         return 1.0
-    x, y = (v[EXACT:].view(np.int16).astype(np.float64) for v in (a, b))
+    x, y = (v[EXACT:].view(np.int32).astype(np.float64) for v in (a, b))
     size = np.sqrt((x @ x) * (y @ y))
     return float(min(max(x @ y / size, 0.0), 1.0)) if size else 0.0
 
@@ -86,7 +86,7 @@ def update(df: DataFrame, fingerprint_col: str, added: str | None = None, remove
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = [from_text(v) if v else np.zeros(EXACT + LIKE, np.uint16) for v in batch[fingerprint_col].to_pylist()]
+            vectors = [from_text(v) if v else np.zeros(EXACT + LIKE, np.uint32) for v in batch[fingerprint_col].to_pylist()]
             for name in names:
                 for vector, paragraphs in zip(vectors, batch[name].to_pylist(), strict=True):
                     for p in paragraphs or []:

@@ -46,6 +46,13 @@ def test_fingerprints_add_up_over_paragraphs(spark):
     assert fingerprints.update(rows, "f", "new", "old").first()["f"] == fingerprints.to_text(fingerprints.fingerprint(f"{b}\n{c}"))
 
 
+def test_likeness_of_long_repetitive_texts():
+    # Made-up texts in which one run of characters occurs 40,000 times.
+    a, b = (fingerprints.fingerprint("a" * 40_000 + t) for t in made_up(10, 2))
+    assert fingerprints.likeness(a, b) > 0.99
+    assert np.array_equal(fingerprints.from_text(fingerprints.to_text(a)), a)
+
+
 def test_edited_texts_take_the_next_document(docs, texts):
     found = {r["doc_id"]: r for r in fingerprints.with_edits(docs).collect()}
     assert len(found) == len(texts)
