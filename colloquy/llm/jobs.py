@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colloquy.llm import fingerprints, labelled, mixing, pieces, quality, repeats, search, shards, simhash, toxicity, webpages
+from colloquy.llm import audit, fingerprints, labelled, mixing, pieces, quality, repeats, search, shards, simhash, toxicity, webpages
 from colloquy.session import prepare
 from colloquy.sources.tables import table_path
 
@@ -110,6 +110,11 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each source's documents, in every order."""
+    return audit.filter_interactions(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
 # Shares of the training mix by language, and labelled documents that teach telling them apart.
 LANGUAGE_TARGETS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 LABELLED_FOR_LANGUAGE = 4000
