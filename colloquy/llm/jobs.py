@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colloquy.llm import audit, fingerprints, labelled, mixing, pieces, quality, repeats, search, shards, simhash, toxicity, webpages
+from colloquy.llm import audit, fingerprints, labelled, mixing, pieces, quality, repeats, search, shards, simhash, spelling, toxicity, webpages
 from colloquy.session import prepare
 from colloquy.sources.tables import table_path
 
@@ -115,6 +115,11 @@ def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.filter_interactions(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
 
 
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of all documents with the more frequent words that they may be misspellings of."""
+    return spelling.variants(table(spark, tables_dir, "documents"))
+
+
 # Shares of the training mix by language, and labelled documents that teach telling them apart.
 LANGUAGE_TARGETS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 LABELLED_FOR_LANGUAGE = 4000
