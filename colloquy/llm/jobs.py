@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colloquy.llm import audit, fingerprints, labelled, mixing, pieces, quality, repeats, search, shards, simhash, spelling, toxicity, webpages
+from colloquy.llm import audit, fingerprints, labelled, markov, mixing, pieces, quality, repeats, search, shards, simhash, spelling, toxicity, webpages
 from colloquy.session import prepare
 from colloquy.sources.tables import table_path
 
@@ -120,6 +120,13 @@ def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spelling.variants(table(spark, tables_dir, "documents"))
 
 
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-likelihood of every document under a hidden Markov model; a seventh of the ids is held out from learning."""
+    held = labelled.remainder("doc_id", 7) == 2
+    scored = markov.score(table(spark, tables_dir, "documents"), ~held)
+    return scored.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 # Shares of the training mix by language, and labelled documents that teach telling them apart.
 LANGUAGE_TARGETS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 LABELLED_FOR_LANGUAGE = 4000
