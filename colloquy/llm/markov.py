@@ -229,7 +229,8 @@ def fit(encoded: DataFrame, share: np.ndarray) -> Model:
     gives = share[:, None] * draw.uniform(0.5, 1.5, (len(share), STATES))
     follows = np.full((STATES, STATES), 0.05 / STATES) + np.eye(STATES) * 0.95
     model = Model(np.full(STATES, 1 / STATES), follows, np.vstack([gives / gives.sum(0), np.ones(STATES)]))
-    sample = materialize(encoded.select("row", "words").orderBy(F.xxhash64("row")).limit(START_DOCUMENTS).repartition(8, "row"))
+    chosen = encoded.select("row").orderBy(F.xxhash64("row")).limit(START_DOCUMENTS)
+    sample = materialize(encoded.join(F.broadcast(chosen), "row").select("row", "words").repartition(8, "row"))
     for i in range(START_ROUNDS + ROUNDS):
         model = _improved(model, sample if i < START_ROUNDS else encoded, share)
     return model
