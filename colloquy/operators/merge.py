@@ -25,6 +25,7 @@ the runs one by one in run order.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -152,6 +153,29 @@ def catch_up_comments(target: DataFrame, landed: DataFrame) -> DataFrame:
     return catch_up(target, landed, schemas.COMMENT_KEY, convert_comments)
 
 
+def current_dates(target: DataFrame, landed: DataFrame, keys: Sequence[str], columns: Sequence[str], cutoff: dt.time, epochs: Sequence[str] = ()) -> DataFrame:
+    """Versions of every record with the dates ``since`` and ``until`` on which a daily merge leaves each current.
+
+    On every date the merge takes what landed at or before ``cutoff`` and starts from
+    ``target``; of a record's runs landed by then, the greatest wins. So a version
+    holds from the first merge after its landing until a greater run has landed, and
+    one exchange on the key serves all dates. ``columns`` are kept, ``epochs`` of them
+    are staged as epoch seconds. Different rows of one key and run fail the job.
+    """
+    keys = list(keys)
+    rest = [c for c in columns if c not in keys]
+    late = dt.timedelta(hours=cutoff.hour, minutes=cutoff.minute, seconds=cutoff.second, microseconds=cutoff.microsecond + 1)
+    staged = landed.select(*keys, "run_id", F.date_add(F.to_date(F.col("landed_at") - F.lit(late)), 1).alias("since"), F.struct(*[epoch_to_whole_ts(c).alias(c) if c in epochs else F.col(c) for c in rest]).alias("row"))
+    runs = staged.where("since is not null").groupBy(*keys, "run_id").agg(F.min("since").alias("since"), F.min("row").alias("row"), F.max("row").alias("_other"))
+    differs = F.raise_error(F.concat(F.lit("two different rows of one run for key "), F.concat_ws(", ", *keys)))
+    runs = runs.where(F.when(~F.col("row").eqNullSafe(F.col("_other")), differs).otherwise(F.lit(True))).drop("_other")
+    stored = target.select(*keys, F.lit(None).cast("string").alias("run_id"), F.lit("0001-01-01").cast("date").alias("since"), F.struct(*rest).alias("row"))
+    greater = Window.partitionBy(*keys).orderBy(F.col("run_id").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    replaced = F.when(~_any_null(keys), F.min("since").over(greater))
+    dated = runs.unionByName(stored).withColumn("until", F.coalesce(F.date_sub(replaced, 1), F.lit("9999-12-31").cast("date")))
+    return dated.where(F.col("since") <= F.col("until")).select(*keys, "row.*", "since", "until")
+
+
 def fold_newer(current: DataFrame, batch: DataFrame, keys: Sequence[str], convert=None, run_col: str = "run_id") -> DataFrame:
     """Merge a batch of landed runs into a table that remembers each row's run.
 

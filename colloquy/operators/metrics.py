@@ -150,7 +150,7 @@ def weighted_influence(scores: DataFrame, weights: Sequence[float] = (1, 1, 1, 1
 
 
 # ---------------------------------------------------------------------------
-# Several windows in one pass: daily partial aggregates, then re-aggregation.
+# Several windows in one pass: daily totals, then sums over the days of each window.
 # ---------------------------------------------------------------------------
 
 
@@ -182,7 +182,11 @@ def _post_measures(partials: DataFrame, keys: list[str]) -> DataFrame:
         F.sum("p_nc_sum").alias("ncs"),
         F.first("weeks").alias("weeks"),
     )
-    return agg.select(
+    return _post_values(agg, keys)
+
+
+def _post_values(sums: DataFrame, keys: list[str]) -> DataFrame:
+    return sums.select(
         *keys,
         *GROUP,
         (F.col("n") / F.col("weeks")).alias("post_frequency"),
@@ -199,7 +203,11 @@ def _comment_measures(partials: DataFrame, keys: list[str]) -> DataFrame:
         F.sum("c_awards").alias("total_awards"),
         F.first("weeks").alias("weeks"),
     )
-    return agg.select(
+    return _comment_values(agg, keys)
+
+
+def _comment_values(sums: DataFrame, keys: list[str]) -> DataFrame:
+    return sums.select(
         *keys,
         *GROUP,
         (F.col("n") / F.col("weeks")).alias("comment_frequency"),
@@ -249,27 +257,77 @@ def daily_influence_history(
 ) -> DataFrame:
     """The score table recomputed for every as_of date from ``first`` to ``last``.
 
-    One scan per table: daily partial aggregates are fanned out to each as_of
-    date whose window holds the day (at most ``days + 1`` dates each) and
-    re-aggregated per date, community and author.
+    One scan per table: daily totals enter the running sums on their day and leave
+    them when the window has passed.
     """
     a, b = to_date(first), to_date(last)
     if a > b:
         raise ValueError("first date after last date")
     lo = a - dt.timedelta(days=days)
 
-    def attach(partials: DataFrame) -> DataFrame:
-        start = F.greatest(F.col("day"), date_literal(a))
-        stop = F.least(F.date_add(F.col("day"), days), date_literal(b))
-        e = partials.where(start <= stop).withColumn("as_of", F.explode(F.sequence(start, stop)))
-        return e.withColumn("weeks", F.lit(float(weeks)))
+    def counted(partials: DataFrame, names: dict[str, str]) -> DataFrame:
+        spans = partials.select(*GROUP, "day", F.date_add("day", days).alias("until"), *[F.col(c).alias(n) for n, c in names.items()])
+        return _on_each_date(spans, "day", "until", list(names), a, b).withColumn("weeks", F.lit(float(weeks)))
 
-    pp = attach(_daily_post_partials(posts, lo, b))
-    cp = attach(_daily_comment_partials(comments, lo, b))
+    pp = counted(_daily_post_partials(posts, lo, b), {"n": "p_n", "ks": "p_karma_sum", "kn": "p_karma_n", "ncs": "p_nc_sum"})
+    cp = counted(_daily_comment_partials(comments, lo, b), {"n": "c_n", "ks": "c_karma_sum", "kn": "c_karma_n", "total_awards": "c_awards"})
     keys = ["as_of"]
-    out = combine_measures(_post_measures(pp, keys), _comment_measures(cp, keys), keys)
-    out = out.withColumn("load_date", F.col("as_of"))
-    return out.select("as_of", *SCORE_COLUMNS)
+    out = combine_measures(_post_values(pp, keys), _comment_values(cp, keys), keys)
+    return out.withColumn("load_date", F.col("as_of")).select("as_of", *SCORE_COLUMNS)
+
+
+def _on_each_date(spans: DataFrame, since: str, until: str, sums: list[str], first: dt.date, last: dt.date) -> DataFrame:
+    """Sums over the rows that hold on each date from ``first`` to ``last``, per community and author.
+
+    A row holds from ``since`` through ``until``. It only adds two records, one that
+    enters the running sums and one that leaves them, however many dates lie between.
+    ``sums`` are whole numbers, the first of them counts rows; dates without any are left out.
+    """
+    held = spans.select(*GROUP, F.greatest(since, date_literal(first)).alias("in"), F.least(until, date_literal(last)).alias("out"), *[F.coalesce(F.col(s), F.lit(0)).cast("long").alias(s) for s in sums])
+    enter = F.struct(F.col("in").alias("day"), *sums)
+    leave = F.struct(F.date_add("out", 1).alias("day"), *[(-F.col(s)).alias(s) for s in sums])
+    changes = held.where(F.col("in") <= F.col("out")).select(*GROUP, F.inline(F.array(enter, leave)))
+    changes = changes.groupBy(*GROUP, "day").agg(*[F.sum(s).alias(s) for s in sums])
+    order = Window.partitionBy(*GROUP).orderBy("day")
+    running = changes.select(*GROUP, "day", F.lead("day").over(order).alias("next"), *[F.sum(s).over(order).alias(s) for s in sums])
+    dates = F.explode(F.sequence("day", F.date_sub("next", 1))).alias("as_of")
+    return running.where(F.col(sums[0]) > 0).select(*GROUP, dates, *sums)
+
+
+def published_influence(
+    posts: DataFrame,
+    comments: DataFrame,
+    first: dt.date | str,
+    last: dt.date | str,
+    days: int = DEFAULT_DAYS,
+    weeks: int = DEFAULT_WEEKS,
+) -> DataFrame:
+    """The score table of every date from ``first`` to ``last``, each from the versions current on it.
+
+    ``posts`` and ``comments`` hold versions of records with the dates ``since`` and
+    ``until`` on which each is current (see :func:`colloquy.operators.merge.current_dates`).
+    """
+    a, b = to_date(first), to_date(last)
+    if a > b:
+        raise ValueError("first date after last date")
+
+    def counted(versions: DataFrame, created: str, more: dict[str, str]) -> DataFrame:
+        day = F.to_date(created)
+        spans = versions.select(
+            *GROUP,
+            F.greatest("since", day).alias("since"),
+            F.least("until", F.date_add(day, days)).alias("until"),
+            F.lit(1).alias("n"),
+            _karma().alias("ks"),
+            _karma().isNotNull().cast("long").alias("kn"),
+            *[F.col(c).alias(n) for n, c in more.items()],
+        )
+        return _on_each_date(spans, "since", "until", ["n", "ks", "kn", *more], a, b).withColumn("weeks", F.lit(float(weeks)))
+
+    keys = ["as_of"]
+    pm = _post_values(counted(posts, "created_utc", {"ncs": "num_comments"}), keys)
+    cm = _comment_values(counted(comments, "created", {"total_awards": "total_awards_received"}), keys)
+    return combine_measures(pm, cm, keys).withColumnRenamed("as_of", "load_date").select(*SCORE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

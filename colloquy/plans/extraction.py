@@ -17,6 +17,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from colloquy import schemas
 from colloquy.functions import time as t
 from colloquy.operators import extract as x
+from colloquy.operators import merge
+from colloquy.operators import metrics as m
+from colloquy.plans import loading
+from colloquy.plans.scoring import score_sql
 from colloquy.session import fresh_dir, materialize, prepare
 from colloquy.sources import formats, landing, tables
 
@@ -211,6 +215,49 @@ def extract_and_stage_posts(spark: SparkSession, tables_dir: str, run_id: str =
     return formats.read_files(spark, path, "parquet", schemas.POST_STAGED)
 
 
+def merge_period(exports: DataFrame, posts: DataFrame, comments: DataFrame, start: dt.datetime, end: dt.datetime, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Extract the posts created from ``start`` to ``end``, with all comments, from every run and merge them.
+
+    Later runs overwrite earlier ones. A community whose posts hold a bad comment adds
+    nothing from that run. Post lines that can't be landed go to ``<out_dir>/quarantine``.
+    Returns the merged post and comment tables as written.
+    """
+    parsed = x.parse_post_lines(exports)
+    lines = x.lines_between(parsed, start, end).transform(materialize)
+    formats.write_files(x.rejected_posts(parsed), f"{out_dir}/quarantine", "json", "errorifexists")
+    flat = x.flatten_comments(lines).transform(materialize)
+    aborted = x.comment_checks(flat).where("aborted").select("run_id", "subreddit_id")
+    accepted = x.accepted_posts(lines).drop("line_no").join(aborted, ["run_id", "subreddit_id"], "left_anti")
+    merged_posts = merge.catch_up(posts, accepted, schemas.POST_KEY, merge.convert_posts)
+    merged_comments = merge.catch_up(comments, x.project_comments(flat), schemas.COMMENT_KEY, merge.convert_comments)
+    return (
+        loading.publish(merged_posts, f"{out_dir}/post_table", schemas.POST, loading.TIME_COLUMN["post_table"]),
+        loading.publish(merged_comments, f"{out_dir}/comment_table", schemas.COMMENT, loading.TIME_COLUMN["comment_table"]),
+    )
+
+
+def backfill_period(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.datetime = dt.datetime(2024, 3, 30),
+    end: dt.datetime = dt.datetime(2024, 4, 2, 6),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Extract a chosen period again from all raw runs, merge it into the caught-up tables and rebuild the scores.
+
+    ``start`` and ``end`` are UTC instants, both included; a start after the end fails
+    the job before it reads anything. Writes ``post_table``, ``comment_table``,
+    ``scores`` and ``quarantine`` under ``out_dir`` and returns the score table.
+    """
+    if start > end:
+        raise ValueError("the period starts after it ends")
+    exports = _exports(spark, tables_dir)
+    root = out_dir or fresh_dir(spark, "backfill")
+    posts, comments = merge_period(exports, loading.catch_up_posts(spark, tables_dir), loading.catch_up_comments(spark, tables_dir), start, end, root)
+    scores = m.author_influence(posts, comments, end.date())
+    return formats.load(scores, f"{root}/scores", mode="replace", fmt="parquet").select(*m.SCORE_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL over the export table.
 # ---------------------------------------------------------------------------
@@ -429,3 +476,39 @@ FROM roots r
 WHERE len({_MISSING_POST_KEYS_SQL}) = 0
   AND NOT EXISTS (SELECT 1 FROM counts c WHERE c.aborted AND c.run_id = r.run_id AND c.subreddit_id = r.subreddit_id)
 """
+
+
+def _newest_sql(rows: str, key: str = "id, subreddit_id") -> str:
+    return f"SELECT DISTINCT * EXCLUDE (run_id) FROM {rows} QUALIFY rank() OVER (PARTITION BY {key} ORDER BY run_id DESC) = 1"
+
+
+# Scores for as_of 2024-04-02 after extracting 2024-03-30 00:00 to 2024-04-02 06:00 again.
+BACKFILL_PERIOD_SQL = f"""
+WITH RECURSIVE {_LINES_SQL},
+roots AS (
+    SELECT * FROM lines WHERE created_utc BETWEEN epoch(TIMESTAMP '2024-03-30') AND epoch(TIMESTAMP '2024-04-02 06:00:00')
+    AND line_no IN (SELECT min(line_no) FROM lines WHERE ok GROUP BY run_id, line)
+),
+{_TREE_SQL[1:]},
+bad AS (SELECT DISTINCT run_id, post_subreddit_id FROM tree WHERE {_BAD_COMMENT_SQL}),
+new_posts AS (
+    SELECT run_id, {_POST_COLUMNS_SQL} FROM roots r
+    WHERE len({_MISSING_POST_KEYS_SQL}) = 0
+      AND NOT EXISTS (SELECT 1 FROM bad b WHERE b.run_id = r.run_id AND b.post_subreddit_id = r.subreddit_id)
+),
+new_comments AS (
+    SELECT run_id, {_COMMENT_COLUMNS_SQL} FROM tree t
+    WHERE NOT EXISTS (SELECT 1 FROM bad b WHERE b.run_id = t.run_id AND b.post_subreddit_id = t.post_subreddit_id)
+),
+p AS ({loading.converted_posts_sql(f"({_newest_sql('new_posts')})")}),
+c AS ({loading.converted_comments_sql(f"({_newest_sql('new_comments')})")}),
+all_posts AS (
+    SELECT * FROM p UNION ALL
+    SELECT o.* FROM ({loading.CATCH_UP_POSTS_SQL}) o WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.id = o.id AND p.subreddit_id = o.subreddit_id)
+),
+all_comments AS (
+    SELECT * FROM c UNION ALL
+    SELECT o.* FROM ({loading.CATCH_UP_COMMENTS_SQL}) o WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.id = o.id AND c.subreddit_id = o.subreddit_id)
+)
+{score_sql(start="2024-03-03", end="2024-04-02", weeks=4).replace("post_table", "all_posts").replace("comment_table", "all_comments")}
+"""

@@ -154,6 +154,28 @@ def refresh(
     return formats.load(scores, f"{root}/scores", mode="replace", fmt="parquet").select(*m.SCORE_COLUMNS)
 
 
+def published_scores(
+    spark: SparkSession,
+    tables_dir: str,
+    first: dt.date | str = dt.date(2024, 3, 1),
+    last: dt.date | str = dt.date(2024, 3, 31),
+    at: dt.time = dt.time(7),
+) -> DataFrame:
+    """The score table that each morning's job could publish, from only what had landed by its time ``at`` (UTC).
+
+    A record that lands late changes the scores of the dates from its landing on.
+    """
+    prepare(spark)
+    start = t.ts_literal(t.to_date(first) - dt.timedelta(days=m.DEFAULT_DAYS))
+    # What was created before every window can't count; landed versions may still replace later ones.
+    stored_posts = tables.posts(spark, tables_dir).where(F.col("created_utc") >= start)
+    stored_comments = tables.comments(spark, tables_dir).where(F.col("created") >= start)
+    measured = ["author_id", "ups", "downs"]
+    posts = merge.current_dates(stored_posts, tables.post_pulls(spark, tables_dir), schemas.POST_KEY, [*measured, "num_comments", "created_utc"], at, schemas.POST_EPOCH_COLUMNS)
+    comments = merge.current_dates(stored_comments, tables.comment_pulls(spark, tables_dir), schemas.COMMENT_KEY, [*measured, "total_awards_received", "created"], at, schemas.COMMENT_EPOCH_COLUMNS)
+    return m.published_influence(posts, comments, first, last)
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL over tables named like the stored ones.
 # ---------------------------------------------------------------------------
@@ -174,19 +196,22 @@ UNION ALL
 SELECT t.* FROM community_table t WHERE t.subreddit_id NOT IN (SELECT subreddit_id FROM s)
 """
 
-_CONVERTED_POSTS_SQL = (
-    "SELECT * REPLACE ("
-    + _WHOLE_TS_SQL.format(c="created_utc")
-    + " AS created_utc, "
-    + _WHOLE_TS_SQL.format(c="approved_at_utc")
-    + " AS approved_at_utc) FROM {src}"
-)
-_CONVERTED_COMMENTS_SQL = "SELECT * REPLACE (" + _WHOLE_TS_SQL.format(c="created") + " AS created) FROM {src}"
+
+def converted_posts_sql(rows: str) -> str:
+    """Staged posts in their final form."""
+    times = ", ".join(f"{_WHOLE_TS_SQL.format(c=c)} AS {c}" for c in ("created_utc", "approved_at_utc"))
+    return f"SELECT * REPLACE ({times}) FROM {rows}"
+
+
+def converted_comments_sql(rows: str) -> str:
+    """Staged comments in their final form."""
+    return f"SELECT * REPLACE ({_WHOLE_TS_SQL.format(c='created')} AS created) FROM {rows}"
+
 
 UPSERT_POSTS_SQL = f"""
 WITH s AS (
     SELECT DISTINCT * EXCLUDE (run_id, landed_at) FROM post_pulls WHERE run_id = '20240301T06:00:00'
-), c AS ({_CONVERTED_POSTS_SQL.format(src="s")})
+), c AS ({converted_posts_sql("s")})
 SELECT * FROM c
 UNION ALL
 SELECT t.* FROM post_table t
@@ -196,7 +221,7 @@ WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.id = t.id AND c.subreddit_id = t.subre
 UPSERT_COMMENTS_SQL = f"""
 WITH s AS (
     SELECT DISTINCT * EXCLUDE (run_id, landed_at) FROM comment_pulls WHERE run_id = '20240301T06:00:00'
-), c AS ({_CONVERTED_COMMENTS_SQL.format(src="s")})
+), c AS ({converted_comments_sql("s")})
 SELECT * FROM c
 UNION ALL
 SELECT t.* FROM comment_table t
@@ -215,7 +240,7 @@ WHERE p.run_id = (SELECT max(q.run_id) FROM {pulls} q WHERE q.id = p.id AND q.su
 
 CATCH_UP_POSTS_SQL = f"""
 WITH s AS ({_LATEST_SQL.format(pulls="post_pulls")}),
-c AS ({_CONVERTED_POSTS_SQL.format(src="s")})
+c AS ({converted_posts_sql("s")})
 SELECT * FROM c
 UNION ALL
 SELECT t.* FROM post_table t
@@ -224,7 +249,7 @@ WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.id = t.id AND c.subreddit_id = t.subre
 
 CATCH_UP_COMMENTS_SQL = f"""
 WITH s AS ({_LATEST_SQL.format(pulls="comment_pulls")}),
-c AS ({_CONVERTED_COMMENTS_SQL.format(src="s")})
+c AS ({converted_comments_sql("s")})
 SELECT * FROM c
 UNION ALL
 SELECT t.* FROM comment_table t
@@ -245,3 +270,19 @@ SELECT * FROM ({score})
 
 # Scores for as_of 2024-03-31 after folding every landed run.
 REFRESH_SQL = _refresh_sql()
+
+
+def _published_sql(first: dt.date, days: int) -> str:
+    from colloquy.plans.scoring import score_sql
+
+    def morning(day: dt.date) -> str:
+        landed = f"WHERE landed_at <= TIMESTAMPTZ '{day} 07:00:00+00'"
+        posts, comments = (sql.replace(pulls, f"(SELECT * FROM {pulls} {landed})") for sql, pulls in ((CATCH_UP_POSTS_SQL, "post_pulls"), (CATCH_UP_COMMENTS_SQL, "comment_pulls")))
+        score = score_sql(start=str(day - dt.timedelta(days=30)), end=str(day), weeks=4)
+        return f"SELECT * FROM (WITH post_table AS ({posts}), comment_table AS ({comments}) SELECT * FROM ({score}))"
+
+    return "\nUNION ALL\n".join(morning(first + dt.timedelta(days=i)) for i in range(days))
+
+
+# Scores of the mornings of March, each folding what had landed by 07:00.
+PUBLISHED_SCORES_SQL = _published_sql(dt.date(2024, 3, 1), 31)

@@ -24,9 +24,6 @@ from colloquy.session import prepare
 from colloquy.sources import formats
 from colloquy.streaming import ingest
 
-ACTIVITY_COLUMNS = ["subreddit_id", "id", "author_id", "created"]
-
-
 def ingest_landed_comments(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str) -> DataFrame:
     """Append the comment files landed since the last start to an append-only table; return the table."""
     prepare(spark)
@@ -34,23 +31,28 @@ def ingest_landed_comments(spark: SparkSession, landing_dir: str, table_dir: str
     return formats.read_files(spark, table_dir, "parquet", schemas.COMMENT_LANDED)
 
 
-def hourly_comment_activity(spark: SparkSession, landing_dir: str, seen_dir: str, checkpoint_dir: str) -> DataFrame:
+def hourly_comment_activity(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
     """Hourly comment activity per community over every comment landed so far.
 
-    The stream keeps each distinct comment record once (state in the
-    checkpoint, no watermark, so nothing is dropped as late); hourly windows
-    then count distinct comment ids and identified authors over those
-    records, so copies and later runs count once.
+    The stream lets each comment id and each identified author of an hour through
+    once (state in ``<root>/checkpoint``, no watermark, so nothing is dropped as late).
+    What is new to a start only adds to the counts of the hours it touches, written as
+    ``<root>/hours/v<cycle>``; older comments are never read again. A start that
+    stopped before it wrote its counts is made up for by the next one.
     """
     prepare(spark)
-    ingest.distinct_comments(spark, landing_dir, schemas.COMMENT_LANDED, seen_dir, checkpoint_dir, ACTIVITY_COLUMNS)
-    seen = formats.read_files(spark, seen_dir, "parquet")
-    win = F.window(epoch_to_instant("created"), "1 hour")
-    out = seen.groupBy("subreddit_id", win.alias("w")).agg(
-        F.count_distinct("id").alias("comments"),
-        F.count_distinct(F.when(identified(F.col("author_id")), F.col("author_id"))).alias("authors"),
-    )
-    return out.select("subreddit_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "comments", "authors")
+    cycle = max(formats.versions(spark, f"{root}/hours"), default=-1) + 1
+    window = F.window(epoch_to_instant("created"), "1 hour")
+    author = F.when(identified(F.col("author_id")), F.struct(F.lit("authors").alias("kind"), F.col("author_id").alias("name")))
+    counted = F.array_compact(F.array(F.struct(F.lit("comments").alias("kind"), F.col("id").alias("name")), author))
+    landed = ingest.landed_stream(spark, landing_dir, schemas.COMMENT_LANDED)
+    ingest.distinct_rows(landed.select("subreddit_id", window.alias("window"), F.inline(counted)), f"{root}/seen", f"{root}/checkpoint", F.lit(cycle))
+    new = formats.read_files(spark, f"{root}/seen", "parquet").where(F.col("cycle") >= cycle)
+    added = new.groupBy("subreddit_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
+    counts = added.agg(*[F.count(F.when(F.col("kind") == kind, 1)).alias(kind) for kind in ("comments", "authors")])
+    formats.write_files(counts, f"{root}/hours/v{cycle}", "parquet")
+    hours = spark.read.schema(counts.schema).parquet(*[f"{root}/hours/v{v}" for v in formats.versions(spark, f"{root}/hours")])
+    return hours.groupBy("subreddit_id", "window_start", "window_end").agg(F.sum("comments").alias("comments"), F.sum("authors").alias("authors"))
 
 
 def fold_landed(spark: SparkSession, root: str, entity: str, current: DataFrame, cycle: int) -> DataFrame:

@@ -51,13 +51,11 @@ def ingest(spark: SparkSession, landing_dir: str, schema: StructType, table_dir:
         run_to_table(stream, table_dir, checkpoint_dir)
 
 
-def distinct_comments(
-    spark: SparkSession, landing_dir: str, schema: StructType, table_dir: str, checkpoint_dir: str, columns: list[str]
-) -> None:
-    """Keep each distinct landed comment record (over ``columns``) once, however often it lands.
+def distinct_rows(stream: DataFrame, table_dir: str, checkpoint_dir: str, tag: Column) -> None:
+    """Append each distinct row of the stream once, however often it arrives, with ``tag`` as column ``cycle``.
 
-    Streaming deduplication keeps the records already seen in the checkpointed
-    state store; with no watermark no comment is ever dropped as late.
+    Streaming deduplication keeps the rows already seen in the checkpointed state
+    store; with no watermark no row is ever dropped as late. The table is partitioned
+    by ``cycle``, so the rows that were new to one start can be read alone.
     """
-    stream = landed_stream(spark, landing_dir, schema).select(*columns).dropDuplicates(columns)
-    run_to_table(stream, table_dir, checkpoint_dir)
+    run_to_table(stream.dropDuplicates(stream.columns).withColumn("cycle", tag), table_dir, checkpoint_dir, ["cycle"])

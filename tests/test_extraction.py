@@ -12,7 +12,7 @@ from colloquy import schemas
 from colloquy.operators import extract as x
 from colloquy.plans import extraction
 from colloquy.sources import landing
-from tests.conftest import assert_same_as_sql
+from tests.conftest import assert_same_as_sql, rows_of
 
 RUN = "20241031T06:00:00"
 END = dt.datetime(2024, 10, 31, 6, 0, 0, tzinfo=dt.timezone.utc).timestamp()
@@ -222,3 +222,21 @@ def test_lines_are_valid_only_with_all_their_comments(spark):
     assert [r["line_no"] for r in parsed.where("parse_ok").orderBy("line_no").collect()] == [0, 1, 2]
     flat = x.flatten_comments(parsed).select("post_id", "level", "cm.id").collect()
     assert sorted((r["post_id"], r["level"], r["id"]) for r in flat) == [("a", 0, 'x]}"{'), ("a", 0, "y"), ("a", 1, "z")]
+
+
+def test_backfill_of_a_period(spark, medium, odd, tmp_path):
+    for folder in (medium, odd):
+        assert_same_as_sql(extraction.backfill_period(spark, folder), extraction.BACKFILL_PERIOD_SQL, folder)
+    with pytest.raises(ValueError, match="starts after it ends"):
+        extraction.backfill_period(spark, medium, dt.datetime(2024, 4, 2), dt.datetime(2024, 4, 1))
+
+
+def test_merging_a_period_again_changes_nothing(spark, medium, tmp_path):
+    exports, when = spark.read.parquet(f"{medium}/api_exports.parquet"), (dt.datetime(2024, 3, 30), dt.datetime(2024, 4, 2, 6))
+    before = [spark.read.parquet(f"{medium}/{name}.parquet") for name in ("post_table", "comment_table")]
+    once = extraction.merge_period(exports, *before, *when, f"{tmp_path}/once")
+    twice = extraction.merge_period(exports, *once, *when, f"{tmp_path}/twice")
+    assert [rows_of(df.collect()) for df in once] == [rows_of(df.collect()) for df in twice]
+    assert all(new.count() > old.count() for old, new in zip(before, once, strict=True))
+    quiet = extraction.merge_period(exports, *before, dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2), f"{tmp_path}/quiet")
+    assert [rows_of(df.collect()) for df in quiet] == [rows_of(df.collect()) for df in before]

@@ -159,3 +159,20 @@ def test_jobs_match_sql(spark, medium, job, sql):
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[j.__name__ for j, _ in SQL_CASES])
 def test_jobs_match_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_as_sql(job(spark, odd), sql, odd)
+
+
+def test_published_scores_equal_a_fold_for_every_morning(spark, small):
+    assert_same_as_sql(loading.published_scores(spark, small), loading.PUBLISHED_SCORES_SQL, small)
+    last = loading.published_scores(spark, small, "2024-03-31", "2024-03-31")
+    assert rows_of(last.collect()) == rows_of(loading.published_scores(spark, small).where("load_date = '2024-03-31'").collect())
+
+
+def test_versions_hold_until_a_greater_run_lands(spark):
+    stored = spark.createDataFrame([("a", 0), ("b", 0)], "id string, n int")
+    # Invented landings: run 2 arrives before run 1, run 3 just after the morning's merge, run 2 twice.
+    landed = [("a", "2", 2, "2024-03-02 07:00:00"), ("a", "2", 2, "2024-03-05 00:00:00"), ("a", "1", 1, "2024-03-04 06:00:00"), ("a", "3", 3, "2024-03-06 07:00:01"), ("c", "1", 1, "2024-03-01 00:00:00")]
+    rows = spark.createDataFrame(landed, "id string, run_id string, n int, landed_at string").withColumn("landed_at", F.to_timestamp("landed_at"))
+    found = {(r["id"], r["n"]): (str(r["since"])[5:], str(r["until"])[5:]) for r in merge.current_dates(stored, rows, ["id"], ["n"], dt.time(7)).collect()}
+    assert found == {("a", 0): ("01-01", "03-01"), ("a", 2): ("03-02", "03-06"), ("a", 3): ("03-07", "12-31"), ("b", 0): ("01-01", "12-31"), ("c", 1): ("03-01", "12-31")}
+    with pytest.raises(Exception, match="two different rows"):
+        merge.current_dates(stored, rows.withColumn("n", F.expr("day(landed_at)")), ["id"], ["n"], dt.time(7)).collect()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import shutil
 from collections import defaultdict
 
 import pytest
@@ -36,13 +37,12 @@ def test_deduplicated_stream_keeps_each_record_once(spark, small, tmp_path):
     pulls = spark.read.parquet(f"{small}/comment_pulls.parquet")
     root = str(tmp_path)
     cols = ["subreddit_id", "id", "author_id", "created"]
-    landing.land(pulls, f"{root}/landing")
-    ingest.distinct_comments(spark, f"{root}/landing", schemas.COMMENT_LANDED, f"{root}/seen", f"{root}/ck", cols)
-    # The same runs landing again (as new files) add nothing.
-    landing.land(pulls, f"{root}/landing")
-    ingest.distinct_comments(spark, f"{root}/landing", schemas.COMMENT_LANDED, f"{root}/seen", f"{root}/ck", cols)
+    for start in range(2):  # the second time, the same runs land again as new files, which add nothing
+        landing.land(pulls, f"{root}/landing")
+        stream = ingest.landed_stream(spark, f"{root}/landing", schemas.COMMENT_LANDED).select(*cols)
+        ingest.distinct_rows(stream, f"{root}/seen", f"{root}/ck", F.lit(start))
     seen = spark.read.parquet(f"{root}/seen")
-    assert seen.count() == pulls.select(*cols).distinct().count()
+    assert seen.where("cycle = 0").count() == seen.count() == pulls.select(*cols).distinct().count()
 
 
 def test_out_of_order_landings_keep_the_newest_copy(spark, small, tmp_path):
@@ -84,7 +84,11 @@ def test_hourly_activity_counts_each_comment_once(spark, small, tmp_path):
     # The third landing repeats three runs as new files; nothing may count twice.
     for wave, batch in enumerate([runs[: len(runs) // 2], runs[len(runs) // 2 :], runs[:3]]):
         landing.land(pulls.where(F.col("run_id").isin(batch)), f"{root}/landing/wave{wave}")
-        out = streams.hourly_comment_activity(spark, f"{root}/landing", f"{root}/seen", f"{root}/ck")
+        out = streams.hourly_comment_activity(spark, f"{root}/landing", root)
+        if wave == 0:
+            # This start stopped before it wrote its counts: the next one has to make up for them.
+            shutil.move(f"{root}/hours/v0", f"{root}/unwritten")
+    assert spark.read.parquet(f"{root}/hours/v1").isEmpty()  # repeated runs touch no hour
     ids, authors = defaultdict(set), defaultdict(set)
     for r in pulls.select("subreddit_id", "id", "author_id", "created").collect():
         hour = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=math.floor(r["created"] / 3600) * 3600)
