@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict, deque
 
 import pytest
@@ -214,6 +215,15 @@ def test_closeness_counts_authors_beyond_one_bitmap(spark):
     assert {r["reached"]: r["count"] for r in rows} == {1: 40_000, 40_000: 1}
 
 
+def test_closeness_is_the_same_in_blocks(spark, reply_edges):
+    # Invented replies along a chain of 33,000 authors, so that there are two pieces to a ball.
+    chain = spark.range(33_000).selectExpr("'t5_chain' AS subreddit_id", "lpad(id, 6, '0') AS src", "lpad(id + 1, 6, '0') AS dst", "1L AS replies")
+    edges = reply_edges.unionByName(chain)
+    once, often = ({tuple(r[:2]): r[2:] for r in g.closeness(edges, 3, n).collect()} for n in (g.BITMAPS_PER_TASK, 3000))
+    assert once.keys() == often.keys()
+    assert all(once[k][1] == often[k][1] and once[k][0] == pytest.approx(often[k][0], rel=1e-9) for k in once)
+
+
 def _betweenness(edge_list):
     adj = defaultdict(set)
     for u, v, _ in edge_list:
@@ -265,6 +275,17 @@ def test_betweenness_counts_paths_from_every_author(spark, searched_per_task):
     assert got["broker"] == 61 * 61
 
 
+@pytest.mark.parametrize("layers", [0, 2, 4])
+def test_betweenness_of_authors_that_hang_on_others(spark, layers):
+    draw = random.Random(layers)
+    # Invented replies: a few rings with trees on them, a pair, a chain and a star.
+    pairs = [(f"r{i}", f"r{(i + 1) % 7}") for i in range(7)] + [("r0", "r3"), ("p", "q"), *((f"s{i}", "s") for i in range(4)), *((f"c{i}", f"c{i + 1}") for i in range(6))]
+    pairs += [(f"t{i}", draw.choice(["r1", "r4", *(f"t{j}" for j in range(i))])) for i in range(25)]
+    edges = spark.createDataFrame([("t5_a", src, dst, 1) for src, dst in pairs], "subreddit_id string, src string, dst string, replies long")
+    got = {r["author"]: r["betweenness"] for r in g.betweenness(edges, layers=layers).collect()}
+    assert got == pytest.approx(_betweenness([(src, dst, 1) for src, dst in pairs]))
+
+
 def test_distinct_author_estimates_within_five_percent(spark, medium):
     pulls = spark.read.parquet(f"{medium}/comment_pulls.parquet")
     est = {(r[0], r[1]): r[2] for r in sk.approx_distinct_authors(pulls).collect()}
