@@ -1,4 +1,4 @@
-"""Comment threads: root posts, per-thread statistics and first-reply times.
+"""Comment threads: root posts, statistics, first replies, reach, and authors who turn up together.
 
 Root resolution follows ``parent_id`` links by pointer jumping: every comment
 holds a pointer (its parent comment, or a resolved root post) and a hop count;
@@ -13,6 +13,7 @@ cycles and resolve to NULL too.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import DataFrame
@@ -92,3 +93,62 @@ def response_time(posts: DataFrame, comments: DataFrame) -> DataFrame:
     j = p.join(first, ["post_id", "subreddit_id"])
     seconds = (F.unix_seconds("first") - F.unix_seconds("created_utc")).cast("long")
     return j.select(F.col("post_id").alias("id"), "subreddit_id", seconds.alias("first_reply_seconds"), "direct_replies")
+
+
+def _ancestors(comments: DataFrame) -> DataFrame:
+    """``id`` of every comment with each ``above`` it (prefixed ids, at any distance, found or not).
+
+    Each round doubles the distance covered: what lies above the comment that is
+    ``2**k`` links up lies above this one too.
+    """
+    step = comments.select("id", F.col("parent_id").alias("above")).transform(materialize)
+    known = step
+    for _ in range(math.ceil(math.log2(max(step.count(), 2))) + 1):
+        up = F.concat(F.lit("t1_"), F.col("id"))
+        known = known.unionByName(step.withColumnRenamed("above", "_up").join(known.select(up.alias("_up"), "above"), "_up").select("id", "above")).distinct().transform(materialize)
+        step = step.withColumnRenamed("above", "_up").join(step.select(up.alias("_up"), "above"), "_up").select("id", "above").transform(materialize)
+        if step.isEmpty():
+            break
+    return known
+
+
+def discussion_reach(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Comments that each author's posts and comments drew from others at any depth, and from how many.
+
+    A comment counts once for an author, however many of those above it they wrote.
+    Removed authors count for nobody, but the discussion goes on below them.
+    """
+    wrote = posts.select(F.concat(F.lit("t3_"), F.col("id")).alias("above"), F.col("author_id").alias("author")).unionByName(
+        comments.select(F.concat(F.lit("t1_"), F.col("id")).alias("above"), F.col("author_id").alias("author"))
+    )
+    drawn = _ancestors(comments).join(wrote.where(identified(F.col("author"))), "above").select("id", "author").distinct()
+    by = comments.where(identified(F.col("author_id"))).select("id", "subreddit_id", "author_id")
+    others = drawn.join(by, "id").where(F.col("author") != F.col("author_id"))
+    return others.groupBy("subreddit_id", "author").agg(F.count("*").alias("comments_drawn"), F.count_distinct("author_id").alias("participants"))
+
+
+def coordinated_authors(comments: DataFrame, span: dt.timedelta = dt.timedelta(minutes=10), least: int = 2) -> DataFrame:
+    """Pairs of authors who commented in the same thread within ``span``, under at least ``least`` posts.
+
+    ``posts`` counts those threads, ``share`` compares them with all threads that either
+    commented in. Time is cut into pieces of ``span``: authors of one piece met, and those of
+    neighbouring pieces did if one's last comment lies close enough to the other's first.
+    Authors of fewer than ``least`` threads are left out before any pairs are formed.
+    """
+    roots = thread_roots(comments).where("root_post_id is not null").select("id", F.col("root_post_id").alias("post"))
+    at = F.unix_micros("created")
+    wrote = comments.where(identified(F.col("author_id"))).select("id", F.col("author_id").alias("author"), at.alias("at")).join(roots, "id")
+    width = span // dt.timedelta(microseconds=1)
+    pieces = wrote.groupBy("post", "author", F.floor(F.col("at") / max(width, 1)).alias("piece")).agg(F.min("at").alias("first"), F.max("at").alias("last")).transform(materialize)
+    threads = pieces.select("author", "post").distinct().transform(materialize)
+    busy = threads.groupBy("author").agg(F.count("*").alias("threads")).transform(materialize)
+    able = pieces.join(busy.where(F.col("threads") >= least), "author", "left_semi")
+    other = able.select("post", F.col("author").alias("_author"), F.col("first").alias("_first"), F.explode(F.array(F.col("piece"), F.col("piece") - 1)).alias("piece"))
+    near = (F.col("author") != F.col("_author")) & (F.col("_first") - F.col("last") <= width)
+    met = able.join(other, ["post", "piece"]).where(near).select(F.least("author", "_author").alias("author_a"), F.greatest("author", "_author").alias("author_b"), "post").distinct()
+    pairs = met.groupBy("author_a", "author_b").agg(F.count("*").alias("posts")).where(F.col("posts") >= least).transform(materialize)
+    both = pairs.join(threads.withColumnRenamed("author", "author_a"), "author_a").join(threads.withColumnRenamed("author", "author_b"), ["author_b", "post"])
+    both = both.groupBy("author_a", "author_b", "posts").agg(F.count("*").alias("_both"))
+    for side in ("author_a", "author_b"):
+        both = both.join(busy.select(F.col("author").alias(side), F.col("threads").alias(f"_{side}")), side)
+    return both.select("author_a", "author_b", "posts", (F.col("posts") / (F.col("_author_a") + F.col("_author_b") - F.col("_both"))).alias("share"))

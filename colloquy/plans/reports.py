@@ -5,11 +5,15 @@ Each job takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from colloquy.operators import activity as a
 from colloquy.operators import graph as g
+from colloquy.operators import merge
 from colloquy.operators import metrics as m
+from colloquy.operators import retention as ret
 from colloquy.operators import segments as seg
 from colloquy.operators import sentiment as sent
 from colloquy.operators import sketches as sk
@@ -118,6 +122,25 @@ def thread_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return th.thread_stats(*_pc(spark, tables_dir))
 
 
+def discussion_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much discussion each author sets off per community, at any depth, and among how many others."""
+    return th.discussion_reach(*_pc(spark, tables_dir))
+
+
+def coordinated_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Author pairs who repeatedly comment in the same threads within minutes of each other."""
+    prepare(spark)
+    return th.coordinated_authors(tables.comments(spark, tables_dir))
+
+
+def retention_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date | str = dt.date(2024, 2, 29)) -> DataFrame:
+    """Which of each community's contributors will stay active in the 30 days after ``as_of``."""
+    posts, comments = _pc(spark, tables_dir)
+    posts = merge.catch_up_posts(posts, tables.post_pulls(spark, tables_dir))
+    comments = merge.catch_up_comments(comments, tables.comment_pulls(spark, tables_dir))
+    return ret.retention_forecast(posts, comments, as_of)
+
+
 def response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How quickly each post draws its first direct reply."""
     return th.response_time(*_pc(spark, tables_dir))
@@ -416,6 +439,34 @@ SELECT p.id, p.subreddit_id, p.num_comments, coalesce(m.n, 0) AS comments_found,
 FROM post_table p LEFT JOIN m ON m.root_post_id = p.id
 """
 
+DISCUSSION_REACH_SQL = """
+WITH RECURSIVE above AS (
+    SELECT id, subreddit_id, author_id AS b, parent_id AS up FROM comment_table
+    UNION
+    SELECT a.id, a.subreddit_id, a.b, c.parent_id FROM above a JOIN comment_table c ON a.up = 't1_' || c.id
+), wrote AS (
+    SELECT 't3_' || id AS up, author_id AS author FROM post_table UNION ALL SELECT 't1_' || id, author_id FROM comment_table
+), drawn AS (
+    SELECT DISTINCT a.id, a.subreddit_id, a.b, w.author FROM above a JOIN wrote w USING (up)
+    WHERE w.author <> '' AND a.b <> '' AND w.author <> a.b
+)
+SELECT subreddit_id, author, count(*) AS comments_drawn, count(DISTINCT b) AS participants FROM drawn GROUP BY ALL
+"""
+
+COORDINATED_AUTHORS_SQL = f"""
+WITH RECURSIVE {_ROOTS_SQL[1:]},
+c AS (
+    SELECT t.author_id AS author, t.created, r.root_post_id AS post
+    FROM comment_table t JOIN roots r ON r.id = t.id AND r.subreddit_id = t.subreddit_id
+    WHERE t.author_id <> '' AND r.root_post_id IS NOT NULL
+), met AS (
+    SELECT a.author AS author_a, b.author AS author_b, count(DISTINCT a.post) AS posts
+    FROM c a JOIN c b ON a.post = b.post AND a.author < b.author AND abs(epoch_us(a.created) - epoch_us(b.created)) <= 600000000
+    GROUP BY ALL HAVING count(DISTINCT a.post) >= 2
+)
+SELECT author_a, author_b, posts, posts / (SELECT count(DISTINCT post) FROM c WHERE author IN (author_a, author_b)) AS share FROM met
+"""
+
 RESPONSE_TIME_SQL = """
 WITH d AS (
     SELECT subreddit_id, substr(parent_id, 4) AS post_id, min(created) AS first, count(*) AS n

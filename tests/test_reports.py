@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 from collections import defaultdict, deque
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from colloquy.operators import activity
 from colloquy.operators import graph as g
+from colloquy.operators import retention
 from colloquy.operators import sentiment
 from colloquy.operators import sketches as sk
 from colloquy.operators import threads as th
@@ -39,6 +41,8 @@ SQL_CASES = [
     (reports.replies_received, reports.REPLIES_RECEIVED_SQL),
     (reports.reply_reciprocity, reports.REPLY_RECIPROCITY_SQL),
     (reports.closeness, reports.CLOSENESS_SQL),
+    (reports.discussion_reach, reports.DISCUSSION_REACH_SQL),
+    (reports.coordinated_authors, reports.COORDINATED_AUTHORS_SQL),
     (reports.author_overlap, reports.AUTHOR_OVERLAP_SQL),
     (reports.community_summary, reports.COMMUNITY_SUMMARY_SQL),
     (reports.graph_export, reports.GRAPH_EXPORT_SQL),
@@ -396,3 +400,25 @@ def test_plans_stay_distributed_and_in_the_jvm(spark, small, job):
     plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
     for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"]:
         assert bad not in plan, bad
+
+
+def test_retention_forecast_ranks_and_is_calibrated(spark, medium):
+    rows = reports.retention_forecast(spark, medium).collect()
+    stayed, left = ([r["stay_probability"] for r in rows if r["stayed"] == kind] for kind in (True, False))
+    ahead = sum((a > b) + (a == b) / 2 for a in stayed for b in left) / (len(stayed) * len(left))
+    assert len(rows) >= 500 and ahead >= 0.7
+    assert abs(sum(r["stay_probability"] for r in rows) / len(rows) - len(stayed) / len(rows)) < 0.1
+
+
+def test_later_activity_does_not_change_a_forecast(spark):
+    # Invented activity: some authors come back within the 30 days after 1 March, some don't.
+    days = {"stays": [1, 20, 40, 55], "leaves": [1, 2], "late": [35, 58], "new": [59], "": [40]}
+    past = [("t5_a", f"{a}{i}" if a else a, dt.date(2024, 1, 1) + dt.timedelta(days=d)) for a, ds in days.items() for i in range(5) for d in ds]
+    schema = "subreddit_id string, author_id string, created date"
+    posts = spark.createDataFrame([], "subreddit_id string, author_id string, created_utc date")
+    later = [("t5_a", "late0", dt.date(2024, 3, 5)), ("t5_a", "new1", dt.date(2024, 3, 31)), ("t5_a", "new2", dt.date(2024, 4, 1))]
+    forecast = [{r[1]: r[2:] for r in retention.retention_forecast(posts, spark.createDataFrame(rows, schema), "2024-03-01").collect()} for rows in (past, past + later)]
+    assert {a: p for a, (p, _) in forecast[0].items()} == {a: p for a, (p, _) in forecast[1].items()}
+    assert not any(s for _, s in forecast[0].values()) and {a for a, (_, s) in forecast[1].items() if s} == {"late0", "new1"}
+    assert {a[:-1] for a in forecast[0]} == {"stays", "late", "new"}
+    assert retention.retention_forecast(posts, posts.withColumnRenamed("created_utc", "created"), "2024-03-01").isEmpty()
