@@ -236,6 +236,17 @@ def fit(encoded: DataFrame, share: np.ndarray) -> Model:
     return model
 
 
+def _cutoff(counts: DataFrame, most: int) -> int:
+    """The smallest number of occurrences that at most ``most`` words exceed."""
+    taken, least = 0, 0
+    for n, words in sorted(map(tuple, counts.groupBy("n").agg(F.count("*")).collect()), reverse=True):
+        taken += words
+        if taken > most:
+            least = n
+            break
+    return least
+
+
 def score(docs: DataFrame, taught: Column, id_col: str = "doc_id", text_col: str = "text", vocabulary: int = VOCABULARY) -> DataFrame:
     """Word counts and log10 likelihoods of all texts under a model of those where ``taught`` holds.
 
@@ -247,7 +258,7 @@ def score(docs: DataFrame, taught: Column, id_col: str = "doc_id", text_col: str
     ends = rows.where("taught").count()
     held, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, kinds = held + ends, distinct + (ends > 0)
-    top = counts.orderBy(F.col("n").desc(), "word").limit(vocabulary).toArrow()
+    top = counts.where(F.col("n") > _cutoff(counts, vocabulary)).toArrow()
     names, count = top["word"].to_pylist(), top["n"].to_numpy()
     # Each entry's count plus one for each kind of word it stands for; an unseen word is one more kind.
     rare = float(held - count.sum() + distinct - len(names) + 1)
