@@ -1,15 +1,20 @@
 """Exact BM25 top-k search by an inverted index with block-max pruning.
 
 The words of every document are counted once and written to the shared folder.
-From there each task indexes its documents in shards: postings of the queries'
-words sorted by word and document, and for every word the highest score it can
-give within each block of documents. For a query, the sums of those maxima bound
-what any document of a block can reach. Blocks are scored from the highest bound
-down, and the search stops when no bound left reaches the k-th best score so far.
+From there each task indexes its documents in shards. Within a shard, documents
+that share frequent words are neighbours, and blocks of neighbours keep the
+highest score that each frequent word can give in them.
+
+Queries are answered in groups that share frequent words too. The postings of
+their rare words, which decide most ranks, are read in full. Added to the blocks'
+maxima of the frequent words they bound what any document of a block can reach.
+Where no query of the group can still find one of its best k, the block is
+skipped; elsewhere the frequent words are looked up.
 
 Document frequencies, the number of documents and their mean length are counted
 over the whole table first, so scores don't depend on the shards, and the best of
-all shards are the best of all documents. Ties go to the smaller id.
+all shards are the best of all documents. Scores have nine decimals; ties go to
+the smaller id.
 
 Queries may be as many as the documents are: they are answered in passes of a
 bounded number of words, each of which reads the counted words once and writes
@@ -32,16 +37,39 @@ from pyspark.sql import functions as F
 from colloquy.llm import words
 from colloquy.session import fresh_dir
 
-# Documents bounded together, and postings indexed together.
-BLOCK, SHARD = 32, 1 << 21
+# Documents bounded together, postings indexed together and queries answered together.
+BLOCK, SHARD, GROUP = 8, 1 << 18, 64
+# Words with a column of their own: the most frequent ones of the queries of a pass.
+FREQUENT = 1024
 # Distinct words of the queries answered in one pass, each query's counted.
 PASS = 1 << 20
+# Frequent words by which texts are put next to similar ones.
+_ALIKE = 24
+_DECIMALS = 9
 _NO_ID = np.iinfo(np.int64).max
 
 
-class Query(NamedTuple):
-    terms: np.ndarray  # places in the sorted terms of all queries of a pass
-    weight: np.ndarray  # frequency in the query times rarity
+class Terms(NamedTuple):
+    """The words of all queries of a pass."""
+
+    hashes: np.ndarray  # sorted
+    column: np.ndarray  # place among the most frequent ones; ``frequent`` for all others
+    frequent: int
+
+
+class Queries(NamedTuple):
+    """Words of some queries: the number of the query, the word's place in the terms, frequency times rarity."""
+
+    number: int
+    owner: np.ndarray
+    term: np.ndarray
+    weight: np.ndarray
+
+
+def _kinds(owner: np.ndarray, column: np.ndarray, number: int) -> np.ndarray:
+    """Which of the most frequent words each text has, as a number that is close for similar texts."""
+    top = column < _ALIKE
+    return np.bincount(owner[top], 2.0 ** -column[top], number)
 
 
 def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -72,55 +100,77 @@ def word_counts(rows: DataFrame) -> DataFrame:
 
 
 class Shard:
-    """Inverted index of some documents, with the highest score of each word and block."""
+    """Index of some documents: postings of rare words, columns of frequent ones and their maxima by block."""
 
-    def __init__(self, batches: list[pa.RecordBatch], asked: np.ndarray, mean: float, k1: float, b: float):
+    def __init__(self, batches: list[pa.RecordBatch], terms: Terms, mean: float, k1: float, b: float):
         table = pa.Table.from_batches(batches).combine_chunks()
-        self.ids = table["id"].fill_null(_NO_ID).to_numpy()
-        owner = np.repeat(np.arange(len(self.ids)), table["terms"].combine_chunks().value_lengths().to_numpy())
+        number = table.num_rows
+        owner = np.repeat(np.arange(number), table["terms"].combine_chunks().value_lengths().to_numpy())
         word = table["terms"].combine_chunks().flatten().to_numpy()
-        at = np.minimum(np.searchsorted(asked, word), len(asked) - 1)
-        kept = np.flatnonzero(asked[at] == word)
-        kept = kept[np.argsort(at[kept], kind="stable")]  # by word, then by document
-        term, self.doc = at[kept], owner[kept]
+        term = np.minimum(np.searchsorted(terms.hashes, word), len(terms.hashes) - 1)
+        kept = np.flatnonzero(terms.hashes[term] == word)
+        term, owner = term[kept], owner[kept]
         times = table["times"].combine_chunks().flatten().to_numpy()[kept]
-        self.score = times * (k1 + 1) / (times + k1 * (1 - b + b * table["length"].to_numpy()[self.doc] / mean))
-        self.blocks = -(-len(self.ids) // BLOCK)
-        # Cells are the postings of one word in one block.
-        first = np.flatnonzero(np.diff(term * self.blocks + self.doc // BLOCK, prepend=-1))
-        self.start = np.append(first, len(kept))
-        self.block = self.doc[first] // BLOCK
-        self.highest = np.maximum.reduceat(self.score, first) if len(first) else np.zeros(0)
-        self.cells = np.searchsorted(term[first], np.arange(len(asked) + 1))
-
-    def search(self, query: Query, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Places of documents that may be among the best ``k`` and reach ``least``, and their scores."""
-        size = self.cells[query.terms + 1] - self.cells[query.terms]
-        cells, weight = _ranges(self.cells[query.terms], size), np.repeat(query.weight, size)
-        block = self.block[cells]
-        bound = np.bincount(block, self.highest[cells] * weight, self.blocks) * (1 + 1e-9)
-        order = np.argsort(-bound, kind="stable")
-        docs, scores = np.zeros(0, np.int64), np.zeros(0)
-        at, step = 0, 1
-        while at < len(order) and bound[order[at]] > 0 and bound[order[at]] >= least:
-            chosen = np.zeros(self.blocks, bool)
-            chosen[order[at : at + step]] = True
-            read = np.flatnonzero((chosen & (bound >= least))[block])
-            size = self.start[cells[read] + 1] - self.start[cells[read]]
-            row = _ranges(self.start[cells[read]], size)
-            total = np.bincount(self.doc[row], self.score[row] * np.repeat(weight[read], size), len(self.ids))
-            some = np.flatnonzero(total)
-            docs, scores = np.concatenate([docs, some]), np.concatenate([scores, total[some]])
-            if len(scores) >= k:
-                least = max(least, np.partition(scores, -k)[-k])
-            at, step = at + step, step * 8
-        kept = scores >= least
-        return docs[kept], scores[kept]
-
-
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((ids, -scores))[:k]
-    return ids[order], scores[order]
+        score = times * (k1 + 1) / (times + k1 * (1 - b + b * table["length"].to_numpy()[owner] / mean))
+        column = terms.column[term]
+
+        order = np.argsort(_kinds(owner, column, number), kind="stable")
+        self.size = -(-number // BLOCK) * BLOCK  # the last block is filled up with documents without words
+        self.ids = np.full(self.size, _NO_ID)
+        self.ids[:number] = table["id"].fill_null(_NO_ID).to_numpy()[order]
+        doc = np.argsort(order)[owner]
+
+        often = column < terms.frequent
+        columns = np.zeros((self.size, terms.frequent))
+        columns[doc[often], column[often]] = score[often]
+        self.frequent = columns.reshape(-1, BLOCK, terms.frequent)
+        self.highest = self.frequent.max(1)
+        rare = np.flatnonzero(~often)
+        rare = rare[np.argsort(term[rare], kind="stable")]
+        self.doc, self.score = doc[rare], score[rare]
+        self.start = np.append(0, np.cumsum(np.bincount(term[rare], minlength=len(terms.hashes))))
+
+    def search(self, asked: Queries, terms: Terms, k: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers of queries, ids of documents that may be among their best ``k`` and reach ``least``, and scores."""
+        column = terms.column[asked.term]
+        often = column < terms.frequent
+        weights = np.zeros((asked.number, terms.frequent))
+        weights[asked.owner[often], column[often]] = asked.weight[often]
+        rare, first = asked.term[~often], asked.owner[~often] * self.size
+        size = self.start[rare + 1] - self.start[rare]
+        row = _ranges(self.start[rare], size)
+        total = np.bincount(np.repeat(first, size) + self.doc[row], np.repeat(asked.weight[~often], size) * self.score[row], asked.number * self.size)
+        total = total.reshape(asked.number, -1, BLOCK)
+
+        slack = 10.0**-_DECIMALS
+        bound = total.max(2) + weights @ self.highest.T
+        open_blocks = np.flatnonzero((bound >= least[:, None] - slack).any(0))
+        scores = total[:, open_blocks].reshape(asked.number, -1) + weights @ self.frequent[open_blocks].reshape(-1, terms.frequent).T
+        reached = (scores > 0) & (scores >= least[:, None] - slack)
+        many = np.flatnonzero(reached.sum(1) > k)
+        if len(many):
+            reached[many] &= scores[many] >= np.partition(scores[many], -k, 1)[:, -k, None] - slack
+        query, place = np.nonzero(reached)
+        ids = self.ids.reshape(-1, BLOCK)[open_blocks].ravel()
+        return query, ids[place], np.round(scores[query, place], _DECIMALS)
+
+
+class Best:
+    """The best ``k`` documents found so far for some queries."""
+
+    def __init__(self, number: int, k: int):
+        self.k = k
+        self.query, self.ids, self.scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        self.least = np.zeros(number)  # scores that a further document has to reach
+
+    def add(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        query, ids, scores = np.append(self.query, query), np.append(self.ids, ids), np.append(self.scores, scores)
+        order = np.lexsort((ids, -scores, query))
+        query = query[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        kept = order[rank < self.k]
+        self.least[query[rank == self.k - 1]] = scores[order[rank == self.k - 1]]
+        self.query, self.ids, self.scores = query[rank < self.k], ids[kept], scores[kept]
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
@@ -139,7 +189,7 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_i
     word = word_counts(one).select("id", F.explode(F.arrays_zip("terms", "times")).alias("w")).select("id", F.col("w.terms").alias("term"), F.col("w.times").alias("times"))
     frequency = index.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     weight = F.col("times") * F.log1p((F.lit(number) - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    asked = _written(word.join(frequency, "term").select("id", "term", weight.alias("weight")), "queries")
+    asked = _written(word.join(frequency, "term").select("id", "term", "n", weight.alias("weight")), "queries")
     passes = max(1, -(-asked.count() // PASS))
 
     path = fresh_dir(spark, "found")
@@ -153,27 +203,31 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_i
 
 def _answer(index: DataFrame, stated: pa.Table, k: int, mean: float, k1: float, b: float) -> DataFrame:
     """The best ``k`` documents of each task for the queries of one pass."""
-    number, term, weight = stated["id"].fill_null(_NO_ID).to_numpy(), stated["term"].to_numpy(), stated["weight"].to_numpy()
-    order = np.lexsort((term, number))
-    number, term, weight = number[order], term[order], weight[order]
-    terms, place = np.unique(np.append(term, 0), return_inverse=True)
-    first = np.flatnonzero(np.append(True, number[1:] != number[:-1])[: len(number)])
-    ids, edges = number[first], np.append(first, len(number))
+    ids, owner = np.unique(stated["id"].fill_null(_NO_ID).to_numpy(), return_inverse=True)
+    hashes, first, term = np.unique(stated["term"].to_numpy(), return_index=True, return_inverse=True)
+    column = np.full(len(hashes), FREQUENT)
+    often = np.argsort(-stated["n"].to_numpy()[first], kind="stable")[:FREQUENT]
+    column[often] = np.arange(len(often))
+    terms = Terms(hashes, column, FREQUENT)
+    # Similar queries are answered together.
+    alike = np.argsort(_kinds(owner, column[term], len(ids)), kind="stable")
+    ids, owner = ids[alike], np.argsort(alike)[owner]
+    order = np.lexsort((term, owner))
+    owner, term, weight = owner[order], term[order], stated["weight"].to_numpy()[order]
+    starts = range(0, len(ids), GROUP)
+    edges = np.searchsorted(owner, [*starts, len(ids)])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = [Query(place[low:high], weight[low:high]) for low, high in zip(edges, edges[1:])]
-        best = [(np.zeros(0, np.int64), np.zeros(0))] * len(asked)
+        groups = [Queries(min(GROUP, len(ids) - s), owner[low:high] - s, term[low:high], weight[low:high]) for s, low, high in zip(starts, edges, edges[1:])]
+        best = [Best(g.number, k) for g in groups]
 
         def scan(held: list[pa.RecordBatch]) -> None:
             shard = Shard(held, terms, mean, k1, b)
-            for i, query in enumerate(asked):
-                least = best[i][1][-1] if len(best[i][1]) == k else 0.0
-                found, scores = shard.search(query, k, least)
-                if len(found):
-                    best[i] = _best(np.concatenate([best[i][0], shard.ids[found]]), np.concatenate([best[i][1], scores]), k)
+            for asked, found in zip(groups, best, strict=True):
+                found.add(*shard.search(asked, terms, k, found.least))
 
         held, size = [], 0
-        for batch in batches:
+        for batch in batches if groups else ():
             held.append(batch)
             size += len(batch["terms"].flatten())
             if size >= SHARD:
@@ -181,8 +235,8 @@ def _answer(index: DataFrame, stated: pa.Table, k: int, mean: float, k1: float,
                 held, size = [], 0
         if held:
             scan(held)
-        query = np.repeat(ids, [len(s) for _, s in best]).astype(np.int64)
-        docs, scores = (np.concatenate([np.zeros(0, t), *(x[j] for x in best)]) for j, t in ((0, np.int64), (1, np.float64)))
-        yield pa.RecordBatch.from_arrays([pa.array(query, mask=query == _NO_ID), pa.array(docs, mask=docs == _NO_ID), pa.array(scores)], names=["query", "doc", "score"])
+        for start, found in zip(starts, best):
+            query = ids[start + found.query]
+            yield pa.RecordBatch.from_arrays([pa.array(query, mask=query == _NO_ID), pa.array(found.ids, mask=found.ids == _NO_ID), pa.array(found.scores)], names=["query", "doc", "score"])
 
     return index.mapInArrow(search, "query long, doc long, score double")
