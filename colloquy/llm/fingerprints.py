@@ -4,9 +4,11 @@ A paragraph (the text between line breaks) hashes to a wide vector of 32-bit
 lanes; a document's fingerprint is the sum of its paragraphs' vectors modulo
 2**32. So the order of paragraphs does not matter, and adding or removing one
 only adds or subtracts its vector. The first lanes are a cryptographic hash of
-the whole paragraph and decide equality. The others count the paragraph's short
+the whole paragraph and decide equality. The others add up the paragraph's short
 character runs with random signs, so that the cosine of two fingerprints
-estimates how much text two documents share.
+estimates how much text two documents share. A run counts with the square root of
+its occurrences in the paragraph: its share of a vector's squared length is then
+its share of the text, and a phrase repeated many times does not hide the rest.
 
 A null text counts as empty; an empty text is one empty paragraph.
 """
@@ -25,16 +27,20 @@ from pyspark.sql import functions as F
 EXACT, LIKE = 16, 256
 # Characters of a run. Shorter ones are frequent words, which unrelated texts share.
 RUN = 12
+# What a run that occurs once adds to its lane.
+_ONCE = 16
+_LANE = np.uint64(55)  # the bits above it choose a run's lane and sign
 _BLOCK = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.multiply.accumulate(np.full(_BLOCK + RUN, _BASE, np.uint64))
 _INVERSE = np.multiply.accumulate(np.full(_BLOCK + RUN, pow(_BASE, -1, 1 << 64), np.uint64))
 
 
-def _run_counts(text: str) -> np.ndarray:
-    """Signed counts of the runs ending at each character; none crosses a line break."""
-    total = np.zeros(LIKE)
+def _run_weights(text: str) -> np.ndarray:
+    """Signed weights of the runs ending at each character; none crosses a line break."""
+    found = [np.zeros(0, np.uint64)]
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    paragraph = np.cumsum(codes == 10).astype(np.uint64) * np.uint64(_BASE) >> np.uint64(9)
     for start in range(0, len(codes), _BLOCK):
         low = max(0, start - RUN + 1)
         part = codes[low : start + _BLOCK].astype(np.uint64)
@@ -44,11 +50,12 @@ def _run_counts(text: str) -> np.ndarray:
         np.cumsum(part * _POWERS[:n], out=sums[1:])
         first = np.maximum.accumulate(np.where(part == 10, at + 1, 0))
         runs = (sums[1:] - sums[np.minimum(np.maximum(first, at - RUN + 1), at + 1)]) * _INVERSE[:n]
-        runs = runs[start - low :][part[start - low :] != 10]
         runs = (runs ^ (runs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        lanes = np.bincount((runs >> np.uint64(55)).astype(np.intp), minlength=2 * LIKE)
-        total += lanes[:LIKE] - lanes[LIKE:]
-    return total
+        # The bits below the lane tell equal runs of different paragraphs apart.
+        found.append((runs ^ paragraph[low : start + _BLOCK])[start - low :][part[start - low :] != 10])
+    runs, times = np.unique(np.concatenate(found), return_counts=True)
+    lanes = np.bincount((runs >> _LANE).astype(np.intp), np.rint(_ONCE * np.sqrt(times)), 2 * LIKE)
+    return lanes[:LIKE] - lanes[LIKE:]
 
 
 def fingerprint(text: str | None) -> np.ndarray:
@@ -56,7 +63,7 @@ def fingerprint(text: str | None) -> np.ndarray:
     text = text or ""
     whole = b"".join(hashlib.blake2b(p.encode("utf-8", "surrogatepass"), digest_size=4 * EXACT).digest() for p in text.split("\n"))
     exact = np.frombuffer(whole, "<u4").reshape(-1, EXACT).sum(0, dtype=np.uint32)
-    return np.concatenate([exact, _run_counts(text).astype(np.int64).astype(np.uint32)])
+    return np.concatenate([exact, _run_weights(text).astype(np.int64).astype(np.uint32)])
 
 
 def to_text(vector: np.ndarray) -> str:
@@ -68,7 +75,7 @@ def from_text(value: str) -> np.ndarray:
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """1 for equal fingerprints, else the cosine of the run counts, cut to 0..1."""
+    """1 for equal fingerprints, else the cosine of the run weights, cut to 0..1."""
     if np.array_equal(a, b):
         return 1.0
     x, y = (v[EXACT:].view(np.int32).astype(np.float64) for v in (a, b))

@@ -9,8 +9,8 @@ template; the element that holds nearly all other text holds the article.
 
 A page that marks its article says so itself; elsewhere the wrapper's element
 counts. Menus, page headers, footers, sidebars, notices, adverts, forms, scripts
-and reader comments inside it are left out by their element, role or class. All
-other text inside it stays, however many pages repeat it.
+and reader comments inside it are left out by their element, role, class or id.
+Headings always stay, and names that only contain such a word do too. All other text inside it stays, however many pages repeat it.
 
 A null or empty page has an empty text. A null address counts as a host of its own.
 """
@@ -52,12 +52,29 @@ _SPACED = frozenset(("br", "td", "th"))
 # Elements that can hold a whole article.
 _HOLDERS = frozenset("html body main article section div td center".split())
 _LEFT_OUT = frozenset("nav footer aside form button dialog menu".split())
-# Parts of class names, ids and roles of what isn't the article.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Class names, ids and roles of what isn't the article.
 _OTHER = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner sidebar widget menu nav navbar navigation breadcrumb breadcrumbs"
     " footer masthead notice notices cookie cookies consent alert popup modal newsletter subscribe share sharing social related recommended"
     " comment comments replies respond disqus complementary contentinfo search".split()
 )
+# Words that such names are combined with, as in "related-posts" (but not in "related-work").
+_BESIDE = frozenset("area articles bar block bottom box buttons container content form group inner left links list page panel post posts right section site slot top unit wrapper".split())
+
+
+def _is_other(element: str, marks: dict[str, str]) -> bool:
+    """Whether an element's marks name something else than the article.
+
+    Headings never are, and the id of a paragraph is only a place to link to.
+    """
+    if element in _HEADINGS:
+        return False
+    names = " ".join(marks.get(a, "") for a in (("class", "role") if element == "p" else ("class", "id", "role"))).split()
+    if " ".join(names) in ("header", "page-header", "site-header"):
+        return True
+    parts = ({p for p in re.split(r"[_\W\d]+", name) if p} for name in names)
+    return any(p & _OTHER and p <= _OTHER | _BESIDE for p in parts)
 
 
 class Token(NamedTuple):
@@ -77,8 +94,7 @@ def tokens(page: str) -> Iterator[Token]:
                 yield Token("close", name)
                 continue
             found = {a[1].lower(): (a[2] or a[3] or a[4] or "").lower() for a in _ATTRIBUTE.finditer(m[4])} if m[4] else {}
-            marks = " ".join(found.get(a, "") for a in ("class", "id", "role"))
-            other = name in _LEFT_OUT or "hidden" in found or marks.strip() in ("header", "page-header", "site-header") or not _OTHER.isdisjoint(re.split(r"[\s_-]+", marks))
+            other = name in _LEFT_OUT or "hidden" in found or _is_other(name, found)
             yield Token("open", f"{name}.{found['class']}" if found.get("class") else name, other=other)
 
 

@@ -53,6 +53,23 @@ def test_likeness_of_long_repetitive_texts():
     assert np.array_equal(fingerprints.from_text(fingerprints.to_text(a)), a)
 
 
+def test_a_repeated_phrase_does_not_hide_shared_text():
+    # Made-up texts: half of the first stays, and a phrase said 60 times takes the place of the rest.
+    kept, gone, other = (" ".join(made_up(n, 12)).replace("\n", " ") for n in (21, 22, 23))
+    phrase = "the same few words " * 60
+    near = fingerprints.likeness(*(fingerprints.fingerprint(t) for t in (kept + gone, kept + phrase[: len(gone)])))
+    far = fingerprints.likeness(*(fingerprints.fingerprint(t) for t in (gone, other + phrase)))
+    assert near > 0.35 and near > far + 0.2
+
+
+def test_runs_count_alike_on_both_sides_of_a_block():
+    # A made-up text longer than two blocks, alone and behind another paragraph.
+    text = " ".join(made_up(31, 2000))
+    text = (text * (150_000 // len(text) + 1)).replace("\n", " ")
+    moved = fingerprints.fingerprint("short\n" + text) - fingerprints.fingerprint("short")
+    assert len(text) > 2 * fingerprints._BLOCK and np.array_equal(moved, fingerprints.fingerprint(text))
+
+
 def test_edited_texts_take_the_next_document(docs, texts):
     found = {r["doc_id"]: r for r in fingerprints.with_edits(docs).collect()}
     assert len(found) == len(texts)

@@ -42,3 +42,9 @@ def test_wrappers_have_slots_repeats_and_optional_parts():
     assert "(<p>#</p>)+" in found.expression
     assert "<aside>?" in found.expression
     assert "Home" in found.expression and "<h1>#</h1>" in found.expression
+
+
+def test_headings_and_sections_keep_their_text_whatever_they_are_called():
+    kept = '<h2 id="search">Search</h2><p id="comments">How it works.</p><div class="related-work"><h3 class="notice">Related work</h3><p>Trees.</p></div>'
+    gone = '<div class="related-posts">More</div><div id="ad-slot-1">Buy</div><ul class="share">Share</ul><p class="advert">Buy more</p><div class="cookie_notice">OK?</div>'
+    assert webpages.main_text(f"<nav>Home</nav><article>{kept}{gone}</article>") == "Search\nHow it works.\nRelated work\nTrees."
