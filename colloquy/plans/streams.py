@@ -1,7 +1,8 @@
 """Streaming jobs over landed files: continuous ingest, hourly activity, post upserts and live scores.
 
 Each job reads JSON-lines files as they land under a landing folder
-(``<landing>/community=<id>/run=<run>/``, as the extraction lands them) with a
+(``<landing>/community=<id>/run=<run>/``, as the extraction lands them, or
+``<landing>/run=<run>/`` for whole runs) with a
 Structured Streaming file source and ``availableNow`` triggers: a scheduler
 starts the job after every landing, and the checkpoint makes each start pick up
 exactly the files that arrived since the previous one.

@@ -33,6 +33,17 @@ def test_restart_ingests_only_new_files(spark, small, tmp_path):
         assert rows_of(table.collect()) == rows_of(pulls.where(F.col("run_id").isin(landed)).collect())
 
 
+def test_whole_runs_land_in_one_folder_each(spark, small, tmp_path):
+    pulls = spark.read.parquet(f"{small}/comment_pulls.parquet")
+    root = str(tmp_path)
+    for _ in range(2):  # landing them again replaces their folders
+        landing.land(pulls, f"{root}/landing", by=["run"])
+    assert len(list((tmp_path / "landing").glob("*/"))) == pulls.select("run_id").distinct().count()
+    ingest.ingest(spark, f"{root}/landing", schemas.COMMENT_LANDED, f"{root}/table", f"{root}/checkpoint")
+    table = formats.read_files(spark, f"{root}/table", "parquet", schemas.COMMENT_LANDED)
+    assert rows_of(table.collect()) == rows_of(pulls.collect())
+
+
 def test_deduplicated_stream_keeps_each_record_once(spark, small, tmp_path):
     pulls = spark.read.parquet(f"{small}/comment_pulls.parquet")
     root = str(tmp_path)
