@@ -13,6 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from colloquy.llm import fingerprints, mixing, pieces, quality, repeats, search, shards, simhash, toxicity
+from tests.conftest import rows_of
 
 SCHEMA = "doc_id long, text string, _size string"  # the last has a name that operators use inside
 
@@ -131,6 +132,15 @@ def test_token_ids_and_texts_equal_the_library(docs, texts):
         assert row["back"] == (library.decode(ids) if ids else "")
 
 
+def test_shards_hold_the_whole_documents(docs):
+    moved = shards.assign(docs, shards=4)
+    assert rows_of(moved.select(*docs.columns).collect()) == rows_of(docs.collect())
+    # Each partition lies in one shard, in the order of its slots.
+    parts = [p for p in moved.select("shard", "slot").rdd.glom().collect() if p]
+    assert [tuple(r) for p in parts for r in p] == sorted(tuple(r) for p in parts for r in p)
+    assert all(len({r["shard"] for r in p}) == 1 for p in parts)
+
+
 def test_shards_are_even_and_slots_gapless(docs, texts):
     rows = shards.assign(docs, shards=4).collect()
     assert len(rows) == len(texts)
