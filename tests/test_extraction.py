@@ -240,3 +240,9 @@ def test_merging_a_period_again_changes_nothing(spark, medium, tmp_path):
     assert all(new.count() > old.count() for old, new in zip(before, once, strict=True))
     quiet = extraction.merge_period(exports, *before, dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2), f"{tmp_path}/quiet")
     assert [rows_of(df.collect()) for df in quiet] == [rows_of(df.collect()) for df in before]
+
+
+def test_few_export_lines_reach_python_at_once(spark, small):
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    extraction.flatten_comments(spark, small)
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) == extraction.BATCH_LINES < 1000
