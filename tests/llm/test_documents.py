@@ -170,7 +170,7 @@ def test_repeated_strings_go_and_all_else_stays(docs, texts, length):
         assert row["_size"] == "x"
 
 
-@pytest.mark.parametrize("setting, value", [("PASS", search.PASS), ("PASS", 40), ("FREQUENT", 5), ("SHARD", 500), ("GROUP", 1)])
+@pytest.mark.parametrize("setting, value", [("PASS", search.PASS), ("PASS", 40), ("FREQUENT", 5), ("SHARD", 500), ("GROUP", 1), ("LEADING", 3), ("FIRST", 10)])
 def test_search_finds_the_same_as_scoring_everything(spark, docs, texts, monkeypatch, setting, value):
     monkeypatch.setattr(search, setting, value)
     asked = spark.createDataFrame([(1, texts[5]), (1, texts[5]), (2, texts[9] + " " + texts[10]), (3, ""), (4, None), (None, texts[5])], "query_id long, text string")
