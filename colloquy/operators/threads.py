@@ -147,8 +147,18 @@ def coordinated_authors(comments: DataFrame, span: dt.timedelta = dt.timedelta(m
     near = (F.col("author") != F.col("_author")) & (F.col("_first") - F.col("last") <= width)
     met = able.join(other, ["post", "piece"]).where(near).select(F.least("author", "_author").alias("author_a"), F.greatest("author", "_author").alias("author_b"), "post").distinct()
     pairs = met.groupBy("author_a", "author_b").agg(F.count("*").alias("posts")).where(F.col("posts") >= least).transform(materialize)
-    both = pairs.join(threads.withColumnRenamed("author", "author_a"), "author_a").join(threads.withColumnRenamed("author", "author_b"), ["author_b", "post"])
-    both = both.groupBy("author_a", "author_b", "posts").agg(F.count("*").alias("_both"))
     for side in ("author_a", "author_b"):
-        both = both.join(busy.select(F.col("author").alias(side), F.col("threads").alias(f"_{side}")), side)
+        pairs = pairs.join(busy.select(F.col("author").alias(side), F.col("threads").alias(f"_{side}")), side)
+    both = _threads_to_compare(pairs, threads).join(threads.withColumnRenamed("author", "_other"), ["_other", "post"])
+    both = both.groupBy("author_a", "author_b", "posts", "_author_a", "_author_b").agg(F.count("*").alias("_both"))
     return both.select("author_a", "author_b", "posts", (F.col("posts") / (F.col("_author_a") + F.col("_author_b") - F.col("_both"))).alias("share"))
+
+
+def _threads_to_compare(pairs: DataFrame, threads: DataFrame) -> DataFrame:
+    """Each pair with every ``post`` of the author who has fewer, to be looked up among those of the ``_other``.
+
+    A very busy author meets many others; their own threads are never listed once for each of these.
+    """
+    fewer = F.col("_author_a") <= F.col("_author_b")
+    sides = pairs.withColumns({"_few": F.when(fewer, F.col("author_a")).otherwise(F.col("author_b")), "_other": F.when(fewer, F.col("author_b")).otherwise(F.col("author_a"))})
+    return sides.join(threads.withColumnRenamed("author", "_few"), "_few")

@@ -59,6 +59,15 @@ def test_jobs_match_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_as_sql(job(spark, odd), sql, odd)
 
 
+def test_busy_authors_threads_are_not_listed_for_every_pair(spark):
+    # Invented: "a" commented in 1,000 threads, ten others in two of these each.
+    threads = spark.sql("SELECT 'a' AS author, concat('p', id) AS post FROM range(1000) UNION ALL SELECT concat('b', id % 10), concat('p', id) FROM range(20)")
+    pairs = spark.range(10).selectExpr("'a' AS author_a", "concat('b', id) AS author_b", "2L AS posts", "1000L AS _author_a", "2L AS _author_b")
+    rows = th._threads_to_compare(pairs, threads).collect()
+    assert len(rows) == 20
+    assert {(r["_few"], r["_other"]) for r in rows} == {(f"b{i}", "a") for i in range(10)}
+
+
 def test_thread_roots_on_broken_chains(spark):
     # Invented comments: a chain, a missing parent, an unknown prefix and a cycle.
     rows = [
