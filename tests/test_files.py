@@ -100,6 +100,10 @@ def test_relanding_a_run_replaces_only_its_folders(spark, tmp_path):
     landing.land(df, root)
     landing.land(df.where("run_id = '20240301T06:00:00'"), root)
     back = landing.read_landed(spark, root, df.schema)
+    # One path to list, however many communities and runs have a folder.
+    assert back._jdf.queryExecution().analyzed().relation().location().rootPaths().size() == 1
+    chosen = landing.read_landed(spark, root, df.schema, "community=*/run=20240301T060000")
+    assert {r["run"] for r in chosen.select("run").distinct().collect()} == {"20240301T060000"}
     assert sorted((r["community"], r["run"], r["id"]) for r in back.collect()) == [
         ("t5_a", "20240301T060000", "c1"),
         ("t5_a", "20240302T060000", "c2"),
