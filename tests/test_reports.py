@@ -59,6 +59,16 @@ def test_jobs_match_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_as_sql(job(spark, odd), sql, odd)
 
 
+def test_authors_are_numbered_in_code_point_order(spark):
+    # Invented replies; equal votes are decided by the smaller author, so numbers have to keep their order.
+    edges = spark.createDataFrame([("t5_b", "a", "Z", 1), ("t5_a", "é", "a", 2), ("t5_a", "Z", "é", 3), ("t5_a", "\U0001f600", "\uffee", 4)], "subreddit_id string, src string, dst string, replies long")
+    nodes, links = g._numbered(edges)
+    rows = nodes.orderBy("_i").collect()
+    assert [(r["subreddit_id"], r["node"]) for r in rows] == [("t5_a", n) for n in ("Z", "a", "é", "\uffee", "\U0001f600")] + [("t5_b", "Z"), ("t5_b", "a")]
+    name = {r["_i"]: (r["subreddit_id"], r["node"]) for r in rows}
+    assert {(*name[r["src"]], name[r["dst"]][1], r["replies"]) for r in links.collect()} == {tuple(r) for r in edges.collect()}
+
+
 def test_busy_authors_threads_are_not_listed_for_every_pair(spark):
     # Invented: "a" commented in 1,000 threads, ten others in two of these each.
     threads = spark.sql("SELECT 'a' AS author, concat('p', id) AS post FROM range(1000) UNION ALL SELECT concat('b', id % 10), concat('p', id) FROM range(20)")
