@@ -247,6 +247,16 @@ def test_closeness_is_the_same_in_blocks(spark, reply_edges):
     assert all(once[k][1] == often[k][1] and once[k][0] == pytest.approx(often[k][0], rel=1e-9) for k in once)
 
 
+def test_bitmaps_of_closeness_are_not_exchanged(spark, capsys):
+    # Invented links in two sets of authors.
+    links = spark.range(100).selectExpr("id % 2 AS _set", "id AS _a", "id DIV 3 AS _b")
+    ball = links.selectExpr("*", *[f"1L AS _w{w}" for w in range(g.WORDS)])
+    with g._setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), g._setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        g._balls(ball.repartition(3, "_set"), links.repartition(3, "_set"), 3).explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert len(exchanges) == 3 and all("REPARTITION_BY_NUM" in line for line in exchanges)
+
+
 def _betweenness(edge_list):
     adj = defaultdict(set)
     for u, v, _ in edge_list:
