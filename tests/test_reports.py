@@ -319,6 +319,20 @@ def test_betweenness_of_authors_that_hang_on_others(spark, layers):
     assert got == pytest.approx(_betweenness([(src, dst, 1) for src, dst in pairs]))
 
 
+def test_betweenness_leaves_no_exchanged_rows_on_disk(spark):
+    def written() -> int:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(files.apply(i).getName().endswith(".data") for i in range(files.size()))
+
+    # Invented replies along a ring, so that a search has many levels.
+    edges = spark.range(16).selectExpr("'t5_a' AS subreddit_id", "concat('u', id) AS src", "concat('u', (id + 1) % 16) AS dst", "1L AS replies").checkpoint()
+    before = written()
+    with g._setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert g.betweenness(edges).count() == 16
+    left = written() - before
+    assert left < 20, left
+
+
 def test_distinct_author_estimates_within_five_percent(spark, medium):
     pulls = spark.read.parquet(f"{medium}/comment_pulls.parquet")
     est = {(r[0], r[1]): r[2] for r in sk.approx_distinct_authors(pulls).collect()}
