@@ -48,3 +48,12 @@ def test_headings_and_sections_keep_their_text_whatever_they_are_called():
     kept = '<h2 id="search">Search</h2><p id="comments">How it works.</p><div class="related-work"><h3 class="notice">Related work</h3><p>Trees.</p></div>'
     gone = '<div class="related-posts">More</div><div id="ad-slot-1">Buy</div><ul class="share">Share</ul><p class="advert">Buy more</p><div class="cookie_notice">OK?</div>'
     assert webpages.main_text(f"<nav>Home</nav><article>{kept}{gone}</article>") == "Search\nHow it works.\nRelated work\nTrees."
+
+
+def test_the_wrapper_tells_articles_from_marked_links_to_other_stories(spark):
+    names = "one two three four five six seven eight".split()
+    # Made-up pages: only the links to other stories are marked as articles.
+    cards = "".join(f"<article><a href='/{n}'>{n}</a></article>" for n in names)
+    rows = [(i, f"https://a.example/{i}", page(n, [f"{n} " * 40], 'div class="story"').replace("<footer>", f"<div>{cards}</div><footer>")) for i, n in enumerate(names)]
+    found = webpages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"{n}\n{' '.join([n] * 40)}" for i, n in enumerate(names)}
